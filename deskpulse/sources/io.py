@@ -54,9 +54,11 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def _replace_object(spark: SparkSession, layer: str, name: str) -> None:
+    """Drop ``<layer>.<name>`` whatever kind of object it is, creating the layer if needed."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP VIEW IF EXISTS `{layer}`.`{name}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    if spark.catalog.tableExists(name, layer):
+        kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{layer}`.`{name}`")
 
 
 def register_raw(spark: SparkSession, root: str, layer: str = "raw") -> None:
@@ -71,9 +73,8 @@ def register_raw(spark: SparkSession, root: str, layer: str = "raw") -> None:
 
 def publish_view(spark: SparkSession, layer: str, name: str, select_sql: str) -> None:
     """Create or replace the view ``<layer>.<name>`` defined by ``select_sql``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {select_sql}")
+    _replace_object(spark, layer, name)
+    spark.sql(f"CREATE VIEW `{layer}`.`{name}` AS {select_sql}")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, path: str,
