@@ -20,6 +20,7 @@ a persisted training frame.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -46,6 +47,18 @@ SCORE_OUTPUT = [
 ]
 
 
+# Rows per partition of a cached training frame.  Iterative fitters run one
+# job per iteration, so tiny partitions only add scheduling overhead, while
+# large inputs keep one partition per this many rows.
+ROWS_PER_PARTITION = 250_000
+
+
+def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce a frame to about one partition per ``ROWS_PER_PARTITION`` rows (never more than now)."""
+    want = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 @dataclass
 class CategoryModel:
     model: PipelineModel
@@ -64,19 +77,19 @@ class EscalationModel:
 
 def train_category_model(train: DataFrame, text_col: str = "first_comment", label_col: str = "category",
                          max_features: int = 5000, min_df: int = 2, C: float = 1.0,
-                         max_iter: int = 1000) -> CategoryModel:
+                         max_iter: int = 1000, tol: float = 1e-4) -> CategoryModel:
     """Fit TF-IDF plus multinomial logistic regression on the given (training) rows."""
     rows = train.where(F.col(label_col).isNotNull())
     featuriser, vocab = fit_tfidf(rows, text_col, max_features, min_df, output_col="cat_features", prefix="_cat_")
     labels = [r["v"] for r in rows.select(F.col(label_col).alias("v")).distinct().orderBy("v").collect()]
     indexer = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol="_cat_label")
     featured = indexer.transform(featuriser.transform(rows)).select("cat_features", "_cat_label")
-    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
-    n = featured.count()
+    n = rows.count()
+    featured = sized_for_fitting(featured, n).persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol="cat_features", labelCol="_cat_label", predictionCol="_cat_prediction",
         probabilityCol="_cat_probability", rawPredictionCol="_cat_raw", family="multinomial",
-        regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-6,
+        regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=tol,
     )
     fitted = lr.fit(featured)
     featured.unpersist()
@@ -118,7 +131,8 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
         F.when(F.col("is_escalated"), 1.0).otherwise(0.0).alias("_esc_label"),
         F.when(F.col("is_escalated"), F.lit(float(pos_weight))).otherwise(1.0).alias("_esc_weight"),
         validation_flag("ticket_id", seed, validation_fraction).alias("_valid"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    featured = sized_for_fitting(featured, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
     fit_rows = featured.where(~F.col("_valid"))
     valid_rows = featured.where(F.col("_valid"))
 
