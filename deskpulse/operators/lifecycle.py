@@ -51,11 +51,31 @@ def sla_breach_flag(tickets: DataFrame, policy: dict | None = None) -> DataFrame
     Compared in whole microseconds, so a response exactly at the target is
     not a breach.  NULL when unanswered or when the priority has no target.
     """
+    return tickets.select("ticket_id", breach_from_timestamps(policy).alias("breached"))
+
+
+def breach_from_timestamps(policy: dict | None = None):
+    """Column: unrounded hours from creation to first response above the priority's target."""
     created = F.col("created_at").cast("timestamp_ntz")
     responded = F.col("first_response_at").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", created, responded)
     target = sla_target_hours(F.col("priority"), policy or SLA_POLICY_HOURS)
-    return tickets.select("ticket_id", (micros > target * F.lit(_MICROS_PER_HOUR)).alias("breached"))
+    return micros > target * F.lit(_MICROS_PER_HOUR)
+
+
+def sla_flag_audit(tickets: DataFrame, policy: dict | None = None) -> DataFrame:
+    """Stored breach flags against flags recomputed from timestamps, counted per priority.
+
+    One row per (priority, stored, recomputed) with its row count and
+    whether the two agree (NULL-safe), so disagreeing exports stand out.
+    """
+    pairs = tickets.select(
+        "priority", F.col("sla_breached").alias("stored"), breach_from_timestamps(policy).alias("recomputed")
+    )
+    g = pairs.groupBy("priority", "stored", "recomputed").agg(F.count(F.lit(1)).alias("rows"))
+    return g.select(
+        "priority", "stored", "recomputed", F.col("stored").eqNullSafe(F.col("recomputed")).alias("agrees"), "rows"
+    ).orderBy(F.asc_nulls_first("priority"), F.asc_nulls_first("stored"), F.asc_nulls_first("recomputed"))
 
 
 def scd2_periods(changes: DataFrame, key: str = "agent_id", start: str = "effective_from",

@@ -59,6 +59,11 @@ def sla_breach_flag(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.sla_breach_flag(SupportTables(spark, root).raw("tickets"))
 
 
+def sla_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored breach flags against flags recomputed from timestamps, per priority."""
+    return lifecycle.sla_flag_audit(SupportTables(spark, root).raw("tickets"))
+
+
 def scd2_periods(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 team periods rebuilt by chaining each agent's start dates."""
     return lifecycle.scd2_periods(SupportTables(spark, root).raw("agent_team_history"))

@@ -216,6 +216,13 @@ select ticket_id,
 from tickets
 """
 
+SLA_FLAG_AUDIT_SQL = f"""
+with x as ({SLA_BREACH_FLAG_SQL.replace("select ticket_id,", "select priority, sla_breached as stored,", 1)})
+select priority, stored, breached as recomputed, stored is not distinct from breached as agrees,
+       cast(count(*) as bigint) as rows
+from x group by priority, stored, breached
+"""
+
 SCD2_PERIODS_SQL = """
 select history_id, agent_id, team, cast(effective_from as date) as effective_from,
        lead(cast(effective_from as date)) over w as effective_to,
@@ -540,6 +547,7 @@ ORACLES = {
     "sla_targets": SLA_TARGETS_SQL,
     "ticket_durations": TICKET_DURATIONS_SQL,
     "sla_breach_flag": SLA_BREACH_FLAG_SQL,
+    "sla_flag_audit": SLA_FLAG_AUDIT_SQL,
     "scd2_periods": SCD2_PERIODS_SQL,
     "dim_agents": DIM_AGENTS_SQL,
     "fct_tickets": FCT_TICKETS_SQL,
