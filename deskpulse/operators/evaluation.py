@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import risk_tier
+from deskpulse.operators.reuse import materialize
 from deskpulse.operators.stats import running_totals
 
 
@@ -20,15 +21,16 @@ def _ratio0(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def class_grid(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Every ordered pair of classes, the classes being all values of either column.
+def class_grid(counts: DataFrame) -> DataFrame:
+    """Every ordered pair of classes, the classes being all values seen as actual or predicted.
 
-    The class list is a single aggregated array (one entry per class), so
-    the grid has k x k rows however many rows were scored.
+    Built from the (actual, predicted) counts, one row per observed pair;
+    the class list is one aggregated array (one entry per class), so the
+    grid has k x k rows however many rows were scored.
     """
-    classes = df.select(F.col(actual).alias("c")).unionByName(df.select(F.col(predicted).alias("c"))).where(
-        F.col("c").isNotNull()
-    ).agg(F.array_sort(F.collect_set("c")).alias("cs"))
+    classes = counts.select(F.col("actual").alias("c")).unionByName(
+        counts.select(F.col("predicted").alias("c"))
+    ).where(F.col("c").isNotNull()).agg(F.array_sort(F.collect_set("c")).alias("cs"))
     return classes.select(F.explode("cs").alias("actual"), "cs").select(
         "actual", F.explode("cs").alias("predicted")
     )
@@ -40,11 +42,12 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: list |
     With ``classes`` the grid is that fixed list; otherwise it is every value
     seen in either column.
     """
-    counts = df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
+    # One pass over the scored rows; the grid and the cells both read the stored counts.
+    counts = materialize(df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("rows")
-    )
+    ))
     if classes is None:
-        grid = class_grid(df, actual, predicted)
+        grid = class_grid(counts)
     else:
         lits = F.array(*[F.lit(c) for c in classes])
         grid = df.sparkSession.range(1).select(F.explode(lits).alias("actual")).select(
@@ -61,7 +64,7 @@ def classification_report(df: DataFrame, actual: str, predicted: str, classes: l
     A zero denominator gives 0.  Labels are text; the summary rows are
     ``accuracy`` (F1 column holds it), ``macro avg`` and ``weighted avg``.
     """
-    cm = confusion_matrix(df, actual, predicted, classes)
+    cm = materialize(confusion_matrix(df, actual, predicted, classes))
     per_class = cm.select(
         F.explode(F.array(
             F.struct(F.col("actual").alias("label"), F.col("rows").alias("act"), F.lit(0).cast("long").alias("pred"),
@@ -118,7 +121,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     Includes the origin as a row with NULL threshold; rates are NULL when a
     class is empty.  Presented by threshold descending, NULL first.
     """
-    counts = score_counts(df, label, score)
+    counts = materialize(score_counts(df, label, score))
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = running_totals(counts, [F.desc("threshold")], ["pos", "neg"])
     P, N = totals.select("P").scalar(), totals.select("N").scalar()
@@ -163,8 +166,8 @@ def risk_tiers(scores: DataFrame, probability: str = "escalation_probability") -
 
 def label_distribution(df: DataFrame, col: str) -> DataFrame:
     """Rows and share per value of ``col`` (NULL is its own value); shares sum to 1."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = materialize(df.groupBy(col).agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.agg(F.sum("rows")).scalar()
     return counts.select(col, "rows", (F.col("rows") / total.cast("double")).alias("share")).orderBy(
         F.asc_nulls_first(col)
     )

@@ -28,6 +28,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.operators.reuse import materialize
+
 # Word tokens: runs of two or more word characters, Unicode-aware.
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
@@ -80,11 +82,12 @@ def stratified_split(df: DataFrame, stratum: str, key: str = "ticket_id", test_f
     Within a stratum of n rows, rows are ordered by the split hash, then by
     the other columns; the first round(test_fraction * n) are ``test``.
 
-    The order is never materialised in one task.  Rows are first counted
-    per hash bucket (the leading hex digits of the hash), a running count
-    over the buckets of each stratum (at most 16^digits rows) locates the
-    one bucket that straddles the cut, and only the rows of that bucket are
-    ranked individually.
+    The order is never built in one task.  Rows are first counted per hash
+    bucket (the leading hex digits of the hash); a running count over the
+    buckets of each stratum (at most 16^digits rows) says which buckets lie
+    wholly before or after the cut.  Rows are then ranked only within their
+    bucket (a handful of rows each), which decides the one bucket that
+    straddles the cut.
     """
     others = [c for c in df.columns if c not in (key,)]
     d = df.withColumn("_h", split_hash(key, seed)).withColumn(
@@ -92,21 +95,22 @@ def stratified_split(df: DataFrame, stratum: str, key: str = "ticket_id", test_f
     )
     hist = d.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     by_bucket = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.select(
+    # At most strata x 16^digits rows, stored once and joined back.
+    hist = materialize(hist.select(
         F.col(stratum).alias("_hs"), F.col("_bucket").alias("_hb"), "_bn",
         F.sum("_bn").over(by_bucket).alias("_cum"),
         F.round(F.sum("_bn").over(Window.partitionBy(stratum)) * F.lit(test_fraction)).cast("long").alias("_k"),
-    ).withColumn("_before", F.col("_cum") - F.col("_bn"))
+    ).withColumn("_before", F.col("_cum") - F.col("_bn")))
     j = d.join(hist, d[stratum].eqNullSafe(hist["_hs"]) & (d["_bucket"] == hist["_hb"]), "inner")
-    straddles = (F.col("_before") < F.col("_k")) & (F.col("_cum") > F.col("_k"))
-    whole = j.where(~straddles).withColumn(
-        "split", F.when(F.col("_cum") <= F.col("_k"), "test").otherwise("train")
-    )
+    # Ranks within a bucket (a few rows each) matter only in the bucket that straddles the cut.
     rank_w = Window.partitionBy(stratum, "_bucket").orderBy("_h", *[F.asc_nulls_first(c) for c in others])
-    cut = j.where(straddles).withColumn(
-        "split", F.when(F.col("_before") + F.row_number().over(rank_w) <= F.col("_k"), "test").otherwise("train")
+    split = (
+        F.when(F.col("_cum") <= F.col("_k"), "test")
+        .when(F.col("_before") >= F.col("_k"), "train")
+        .when(F.col("_before") + F.row_number().over(rank_w) <= F.col("_k"), "test")
+        .otherwise("train")
     )
-    return whole.unionByName(cut).select(*df.columns, "split")
+    return j.select(*df.columns, split.alias("split"))
 
 
 def validation_flag(key: str, seed: int, fraction: float) -> F.Column:
@@ -128,12 +132,14 @@ def _text_prep(text_col: str, prefix: str) -> list:
 
 def term_statistics(df: DataFrame, text_col: str = "first_comment", prefix: str = "_") -> DataFrame:
     """Corpus frequency and document frequency of every unigram and bigram."""
-    terms = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df).select(f"{prefix}terms")
-    tf = terms.select(F.explode(f"{prefix}terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
-    dfreq = terms.select(F.explode(F.array_distinct(f"{prefix}terms")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df")
+    terms = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df).select(
+        F.monotonically_increasing_id().alias("_doc"), f"{prefix}terms"
+    )
+    # One pass: occurrences per (row, term), then per term the total and the number of rows.
+    per_doc = terms.select("_doc", F.explode(f"{prefix}terms").alias("term")).groupBy("_doc", "term").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return tf.join(dfreq, "term")
+    return per_doc.groupBy("term").agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
 
 
 def fit_tfidf(df: DataFrame, text_col: str = "first_comment", max_features: int = 5000, min_df: int = 1,

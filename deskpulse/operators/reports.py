@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.core import count_true, month_label, rate_pct, round_half_up
 from deskpulse.functions.rules import CHANNELS, LEVEL_ORDER, PRIORITY_ORDER, TEAMS
+from deskpulse.operators.reuse import materialize
 from deskpulse.operators.stats import approx_median, exact_median, two_sample_t_test
 
 AGENT_KEYS = ["agent_id", "agent_first_name", "agent_last_name", "agent_level", "assigned_team"]
@@ -115,7 +116,7 @@ def csat_histogram(tickets: DataFrame, bins: int = 20) -> DataFrame:
 
     # One row per breach flag value: at most two rows, so broadcasting is safe.
     bounds = rated.groupBy("sla_breached").agg(F.min("csat_score").alias("a"), F.max("csat_score").alias("b"))
-    bounds = bounds.select("*", tenths("a").alias("a10"), tenths("b").alias("b10"))
+    bounds = materialize(bounds.select("*", tenths("a").alias("a10"), tenths("b").alias("b10")))
     x10 = tenths("csat_score")
     span = F.col("b10") - F.col("a10")
     bin_expr = F.when(span == 0, F.lit(0)).otherwise(
@@ -226,7 +227,8 @@ def team_performance(perf: DataFrame) -> DataFrame:
 
 
 def _quadrants(summary: DataFrame, median_of) -> DataFrame:
-    rows = summary.where(F.col("avg_csat").isNotNull() & F.col("avg_breach_rate").isNotNull())
+    # One row per agent, read by both medians and by the output: stored once.
+    rows = materialize(summary.where(F.col("avg_csat").isNotNull() & F.col("avg_breach_rate").isNotNull()))
     m_c = median_of(rows, "avg_csat")
     m_b = median_of(rows, "avg_breach_rate")
     high_csat = F.col("avg_csat") > m_c

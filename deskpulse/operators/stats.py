@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.operators.reuse import materialize
+
 
 def running_totals(df: DataFrame, order_cols: list, value_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over all rows up to and including this one.
@@ -29,7 +31,8 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str], parti
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Stored once: both the local sums and the partition totals read it.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(v).over(local_w).alias(f"_local_{v}") for v in value_cols])
     totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_total_{v}") for v in value_cols])
@@ -52,7 +55,7 @@ def exact_median_frame(df: DataFrame, col: str) -> DataFrame:
     counted first, so a column of rounded metrics reduces to a few hundred
     rows before any ordering is needed.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")))
     cum = running_totals(counts, [col], ["n"])
     total = counts.agg(F.sum("n")).scalar()
     k1 = F.floor((total - F.lit(1)) / F.lit(2))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.operators import marts, quality, reports
+from deskpulse.operators.reuse import materialize
 from deskpulse.operators.staging import STAGING, staging_sql
 from deskpulse.plans.context import DEFAULT_AS_OF
 from deskpulse.sources.io import publish_table, publish_view, register_raw, write_table
@@ -95,7 +96,7 @@ def report_rows(section: str, df: DataFrame, keys: list[str]) -> DataFrame:
 def sla_analysis_report(tickets: DataFrame) -> DataFrame:
     """SLA report over the ticket fact: overview, by priority, team-channel matrix and averages,
     CSAT histogram, CSAT by priority and breach, the t-test and the monthly trend, as long rows."""
-    by_tc = reports.sla_by_team_channel(tickets)
+    by_tc = materialize(reports.sla_by_team_channel(tickets))
     sections = [
         report_rows("sla_overview", reports.sla_overview(tickets), ["priority", "sla_target_hours", "sla_performance"]),
         report_rows("sla_by_priority", reports.sla_by_priority(tickets), ["priority"]),
@@ -113,10 +114,10 @@ def sla_analysis_report(tickets: DataFrame) -> DataFrame:
 def agent_performance_report(perf: DataFrame) -> DataFrame:
     """Agent report over the weekly agent mart: per agent, level and team, top ten, quadrants,
     weekly trends and headline findings, as long rows."""
-    summary = reports.agent_summary(perf)
-    team = reports.team_performance(perf)
-    level = reports.level_performance(perf)
-    trend = reports.weekly_team_trend(perf)
+    summary = materialize(reports.agent_summary(perf))
+    team = materialize(reports.team_performance(perf))
+    level = materialize(reports.level_performance(perf))
+    trend = materialize(reports.weekly_team_trend(perf))
     quadrants = reports.agent_quadrants(summary).withColumn(
         "is_star", F.col("quadrant") == "Stars"
     ).withColumn("is_at_risk", F.col("quadrant") == "At risk")

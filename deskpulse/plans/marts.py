@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import lifecycle, marts, quality, reports
+from deskpulse.operators.reuse import materialize
 from deskpulse.plans.context import DEFAULT_AS_OF, SupportTables
 
 # ------------------------------------------------------------------ staging
@@ -201,7 +202,7 @@ def weekly_team_breach_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def key_findings(spark: SparkSession, root: str) -> DataFrame:
     """Best-CSAT team, highest-breach team and best-CSAT level."""
-    perf = SupportTables(spark, root).fct_agent_performance
+    perf = materialize(SupportTables(spark, root).fct_agent_performance)
     return reports.key_findings(reports.team_performance(perf), reports.level_performance(perf))
 
 

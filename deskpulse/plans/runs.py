@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse import __version__
+from deskpulse.operators.reuse import materialize
 from deskpulse.plans import build
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
@@ -30,12 +31,12 @@ def nightly_build(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_report(spark: SparkSession, root: str) -> DataFrame:
     """The SLA analysis report as long rows."""
-    return build.sla_analysis_report(SupportTables(spark, root).fct_tickets)
+    return build.sla_analysis_report(materialize(SupportTables(spark, root).fct_tickets))
 
 
 def agent_report(spark: SparkSession, root: str) -> DataFrame:
     """The agent performance report as long rows."""
-    return build.agent_performance_report(SupportTables(spark, root).fct_agent_performance)
+    return build.agent_performance_report(materialize(SupportTables(spark, root).fct_agent_performance))
 
 
 def _stream_folder(spark: SparkSession, job: str, root: str) -> str:
