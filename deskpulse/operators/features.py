@@ -132,14 +132,18 @@ def _text_prep(text_col: str, prefix: str) -> list:
 
 def term_statistics(df: DataFrame, text_col: str = "first_comment", prefix: str = "_") -> DataFrame:
     """Corpus frequency and document frequency of every unigram and bigram."""
-    terms = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df).select(
-        F.monotonically_increasing_id().alias("_doc"), f"{prefix}terms"
+    terms = F.col(f"{prefix}terms")
+    prepared = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df)
+    # One pass over the text: every occurrence tagged 0 and every distinct term of a row tagged 1,
+    # grouped by term alone so each task combines its rows down to one per term before the shuffle.
+    tagged = F.concat(
+        F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(0).alias("first"))),
+        F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(1).alias("first"))),
     )
-    # One pass: occurrences per (row, term), then per term the total and the number of rows.
-    per_doc = terms.select("_doc", F.explode(f"{prefix}terms").alias("term")).groupBy("_doc", "term").agg(
-        F.count(F.lit(1)).alias("n")
+    occ = prepared.select(F.explode(tagged).alias("o")).select("o.term", "o.first")
+    return occ.groupBy("term").agg(
+        F.count_if(F.col("first") == 0).alias("tf"), F.count_if(F.col("first") == 1).alias("df")
     )
-    return per_doc.groupBy("term").agg(F.sum("n").alias("tf"), F.count(F.lit(1)).alias("df"))
 
 
 def fit_tfidf(df: DataFrame, text_col: str = "first_comment", max_features: int = 5000, min_df: int = 1,

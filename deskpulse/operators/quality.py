@@ -93,7 +93,23 @@ SCORE_MART_CHECKS = [
                 accepted={"escalation_risk_tier": RISK_TIERS}),
 ]
 
-_RESULT_COLUMNS = ["table_name", "column_name", "check_name", "failures"]
+def check_unique(df: DataFrame, col: str) -> DataFrame:
+    """Non-NULL values of ``col`` that occur in more than one row, with their row counts."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows")).where(
+        F.col("rows") > 1
+    )
+
+
+def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is NULL."""
+    return df.where(F.col(col).isNull())
+
+
+def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Non-NULL values of ``col`` outside ``values`` (compared exactly), with their row counts."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values)).groupBy(col).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
 
 
 def invalid_values(df: DataFrame, table_name: str, accepted: dict[str, list[str]]) -> DataFrame:
@@ -120,7 +136,6 @@ def invalid_values(df: DataFrame, table_name: str, accepted: dict[str, list[str]
 
 def _key_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
     """Failure counts of the uniqueness and NULL checks of one table, in one pass."""
-    rows = []
     if checks.unique:
         key = checks.unique[0]
         others = [c for c in checks.not_null if c != key]
@@ -137,15 +152,12 @@ def _key_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
     else:
         return None
     long = wide.unpivot([], wide.columns, "_check", "failures")
-    rows.append(
-        long.select(
-            F.lit(checks.table_name).alias("table_name"),
-            F.split("_check", r"\|")[0].alias("column_name"),
-            F.split("_check", r"\|")[1].alias("check_name"),
-            F.col("failures").cast("long").alias("failures"),
-        )
+    return long.select(
+        F.lit(checks.table_name).alias("table_name"),
+        F.split("_check", r"\|")[0].alias("column_name"),
+        F.split("_check", r"\|")[1].alias("check_name"),
+        F.col("failures").cast("long").alias("failures"),
     )
-    return rows[0]
 
 
 def run_checks(tables: dict[str, DataFrame], declared: list[TableChecks]) -> DataFrame:

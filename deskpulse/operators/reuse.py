@@ -12,8 +12,17 @@ recomputation from the raw exports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.storagelevel import StorageLevel
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once, stored as a checkpoint, with its lineage cut."""
-    return df.checkpoint(eager=True)
+    """``df`` computed once, stored as a checkpoint, with its lineage cut.
+
+    Without a checkpoint folder configured the frame is cached instead
+    (memory, then local disk), which still computes it only once.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

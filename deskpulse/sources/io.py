@@ -78,16 +78,21 @@ def publish_view(spark: SparkSession, layer: str, name: str, select_sql: str) ->
 
 
 def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, path: str,
-                  schema: T.StructType | None = None) -> DataFrame:
+                  schema: T.StructType | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path``, replacing it, and register ``<layer>.<name>`` over it.
 
-    Returns the published table as read back, so later steps reuse the
-    stored result instead of recomputing its plan.
+    With ``partition_by`` the files are laid out by those columns, so reads
+    filtered on them skip whole folders.  Returns the published table as
+    read back, in the frame's column order, so later steps reuse the stored
+    result instead of recomputing its plan.
     """
-    write_table(df, path, schema)
+    columns = df.columns
+    write_table(df, path, schema, partition_by)
     _replace_object(spark, layer, name)
     spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{layer}`.`{name}`")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE `{layer}`.`{name}`")
+    return spark.table(f"`{layer}`.`{name}`").select(*columns)
 
 
 def query_marts(spark: SparkSession, sql: str) -> DataFrame:
