@@ -50,7 +50,7 @@ SCORE_OUTPUT = [
 # Rows per partition of a cached training frame.  Iterative fitters run one
 # job per iteration, so tiny partitions only add scheduling overhead, while
 # large inputs keep one partition per this many rows.
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 10_000
 
 
 def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:

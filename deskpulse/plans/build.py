@@ -47,7 +47,7 @@ def build_support_marts(spark: SparkSession, raw_root: str, out_root: str, as_of
                         marts_layer, "dim_agents", f"{out}/marts/dim_agents")
     fct = publish_table(spark, marts.fct_tickets(stg["stg_tickets"], dim, stg["stg_customers"]),
                         marts_layer, "fct_tickets", f"{out}/marts/fct_tickets",
-                        partition_by=["ticket_year", "ticket_month"])
+                        partition_by=["ticket_year"])
     perf = publish_table(spark, marts.fct_agent_performance(fct), marts_layer, "fct_agent_performance",
                          f"{out}/marts/fct_agent_performance")
     health = publish_table(spark, marts.fct_customer_health(fct, stg["stg_customers"], as_of), marts_layer,

@@ -49,14 +49,16 @@ def _overwrite_sink(path: str):
     return write
 
 
-def _run(query_builder, checkpoint: str, once: bool) -> None:
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
-    q = writer.start()
-    if once:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def _run(query_builder, checkpoint: str) -> None:
+    """Process every file that has arrived since the last run, then stop.
+
+    Scheduling these runs (hourly, nightly) gives incremental maintenance;
+    the checkpoint makes each run start exactly where the previous ended.
+    """
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
 
 
 # ------------------------------------------------------ SLA by priority
@@ -88,7 +90,7 @@ def finish_sla_by_priority(partials: DataFrame) -> DataFrame:
 
 
 def stream_sla_by_priority(spark: SparkSession, tickets_path: str, dim: DataFrame, customers: DataFrame,
-                           out: str, checkpoint: str, once: bool = True) -> DataFrame:
+                           out: str, checkpoint: str) -> DataFrame:
     """Keep the SLA-by-priority report current as ticket exports arrive.
 
     The ticket stream is enriched like the ticket fact (stream-static left
@@ -98,7 +100,7 @@ def stream_sla_by_priority(spark: SparkSession, tickets_path: str, dim: DataFram
     """
     fct = marts.fct_tickets(staging.stg_tickets(read_stream(spark, tickets_path, "tickets")), dim, customers)
     query = sla_priority_partials(fct).writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out))
-    _run(query, checkpoint, once)
+    _run(query, checkpoint)
     return finish_sla_by_priority(spark.read.parquet(out))
 
 
@@ -136,7 +138,7 @@ def finish_agent_weeks(partials: DataFrame) -> DataFrame:
 
 
 def stream_agent_weekly_performance(spark: SparkSession, tickets_path: str, dim: DataFrame, customers: DataFrame,
-                                    out: str, checkpoint: str, once: bool = True) -> DataFrame:
+                                    out: str, checkpoint: str) -> DataFrame:
     """Keep the weekly agent KPIs current as resolved tickets arrive.
 
     Late exports update their own (old) week; a ticket re-exported as
@@ -144,7 +146,7 @@ def stream_agent_weekly_performance(spark: SparkSession, tickets_path: str, dim:
     """
     fct = marts.fct_tickets(staging.stg_tickets(read_stream(spark, tickets_path, "tickets")), dim, customers)
     query = agent_week_partials(fct).writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out))
-    _run(query, checkpoint, once)
+    _run(query, checkpoint)
     return finish_agent_weeks(spark.read.parquet(out))
 
 
@@ -157,8 +159,7 @@ def _changelog_sink(path: str):
     return write
 
 
-def stream_first_customer_comment(spark: SparkSession, comments_path: str, out: str, checkpoint: str,
-                                  once: bool = True) -> DataFrame:
+def stream_first_customer_comment(spark: SparkSession, comments_path: str, out: str, checkpoint: str) -> DataFrame:
     """Maintain each ticket's first customer comment as comments stream in.
 
     A later-arriving but earlier-stamped comment replaces the current
@@ -171,7 +172,7 @@ def stream_first_customer_comment(spark: SparkSession, comments_path: str, out:
     )
     firsts = c.groupBy("ticket_id").agg(F.min(F.struct("created_at", "comment_id", "body")).alias("f"))
     query = firsts.writeStream.outputMode("update").foreachBatch(_changelog_sink(out))
-    _run(query, checkpoint, once)
+    _run(query, checkpoint)
     log = spark.read.parquet(out)
     best = log.groupBy("ticket_id").agg(F.min("f").alias("f"))
     return best.select(
@@ -183,10 +184,9 @@ def stream_first_customer_comment(spark: SparkSession, comments_path: str, out:
 # --------------------------------------------------- comment ingest
 
 
-def ingest_ticket_comments(spark: SparkSession, comments_path: str, table_path: str, checkpoint: str,
-                           once: bool = True) -> DataFrame:
+def ingest_ticket_comments(spark: SparkSession, comments_path: str, table_path: str, checkpoint: str) -> DataFrame:
     """Append arriving comment exports, typed as in staging, to a Parquet table exactly once."""
     typed = staging.stg_ticket_comments(read_stream(spark, comments_path, "ticket_comments"))
     query = typed.writeStream.format("parquet").outputMode("append").option("path", table_path)
-    _run(query, checkpoint, once)
+    _run(query, checkpoint)
     return spark.read.parquet(table_path)
