@@ -154,11 +154,7 @@ def fit_tfidf(df: DataFrame, text_col: str = "first_comment", max_features: int
     frequency among those in at least ``min_df`` rows, ties broken by term.
     Only the vocabulary (bounded by ``max_features``) reaches the driver.
     """
-    n_docs = df.count()
-    stats = term_statistics(df, text_col, prefix).where(F.col("df") >= min_df)
-    top = stats.orderBy(F.desc("tf"), F.asc("term")).limit(max_features).collect()
-    vocab = [r["term"] for r in top]
-    idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in top]
+    vocab, idf = fit_idf(df, text_col, max_features, min_df, prefix)
     stages = _text_prep(text_col, prefix) + [
         CountVectorizerModel.from_vocabulary(vocab, inputCol=f"{prefix}terms", outputCol=f"{prefix}tf"),
         ElementwiseProduct(scalingVec=Vectors.dense(idf) if idf else Vectors.dense([]), inputCol=f"{prefix}tf",
@@ -168,6 +164,37 @@ def fit_tfidf(df: DataFrame, text_col: str = "first_comment", max_features: int
     return PipelineModel(stages=stages), vocab
 
 
+def tfidf_weights(df: DataFrame, vocabulary: list[str], idf: list[float], text_col: str = "first_comment",
+                  key: str = "ticket_id", prefix: str = "_") -> DataFrame:
+    """TF-IDF weights as (key, term, weight) rows, without building dense vectors.
+
+    The same numbers as the fitted featuriser: raw term counts of the row
+    times ``idf`` over the vocabulary terms, scaled to unit length per row.
+    A row's terms stay in its task until the per-row counts are combined,
+    so only the row's own distinct vocabulary terms are ever shuffled.
+    """
+    spark = df.sparkSession
+    # One entry per vocabulary term: bounded by max_features, so it can be broadcast.
+    vocab = spark.createDataFrame(list(zip(vocabulary, idf)), "term string, idf double")
+    prepared = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df).select(
+        key, F.monotonically_increasing_id().alias("_row"), F.col(f"{prefix}terms").alias("_terms")
+    )
+    occ = prepared.select(key, "_row", F.explode("_terms").alias("term")).join(F.broadcast(vocab), "term")
+    counts = occ.groupBy("_row", key, "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
+    weighted = counts.select("_row", key, "term", (F.col("tf") * F.col("idf")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("_row")))
+    return weighted.select(key, "term", (F.col("w") / norm).alias("weight"))
+
+
+def fit_idf(df: DataFrame, text_col: str = "first_comment", max_features: int = 5000, min_df: int = 1,
+            prefix: str = "_") -> tuple[list[str], list[float]]:
+    """Vocabulary (most frequent terms, ties by term) and smoothed IDF of ``df``'s rows."""
+    n_docs = df.count()
+    stats = term_statistics(df, text_col, prefix).where(F.col("df") >= min_df)
+    top = stats.orderBy(F.desc("tf"), F.asc("term")).limit(max_features).collect()
+    return [r["term"] for r in top], [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in top]
+
+
 def sorted_texts(df: DataFrame, col: str) -> list[str]:
     """Distinct values of ``col`` as text (NULL as ``None``), in code-point order.
 

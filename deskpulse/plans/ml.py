@@ -79,16 +79,6 @@ def _run_instant() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _flatten(spark: SparkSession, df: DataFrame, vector_col: str, vocabulary: list[str]) -> DataFrame:
-    """Sparse feature vectors as (ticket_id, term, weight) rows, zero weights left out."""
-    vocab = spark.createDataFrame(list(enumerate(vocabulary)), "pos int, term string")
-    cells = df.select("ticket_id", F.posexplode(vector_to_array(vector_col)).alias("pos", "weight")).where(
-        F.col("weight") != 0.0
-    )
-    # The vocabulary is capped by max_features, so it can always be broadcast.
-    return cells.join(F.broadcast(vocab), "pos").select("ticket_id", "term", "weight")
-
-
 # ------------------------------------------------------------- dataset jobs
 
 
@@ -121,17 +111,15 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 def category_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Category-model TF-IDF weights (fitted on training rows) of every model-dataset row."""
     data = ModelData(spark, root)
-    featuriser, vocab = features.fit_tfidf(data.part(data.category_split, "train"), max_features=5000, min_df=2,
-                                           output_col="tfidf")
-    return _flatten(spark, featuriser.transform(data.training_set), "tfidf", vocab)
+    vocab, idf = features.fit_idf(data.part(data.category_split, "train"), max_features=5000, min_df=2)
+    return features.tfidf_weights(data.training_set, vocab, idf)
 
 
 def escalation_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Escalation-model TF-IDF weights (fitted on training rows) of every model-dataset row."""
     data = ModelData(spark, root)
-    featuriser, vocab = features.fit_tfidf(data.part(data.escalation_split, "train"), max_features=500, min_df=1,
-                                           output_col="tfidf")
-    return _flatten(spark, featuriser.transform(data.training_set), "tfidf", vocab)
+    vocab, idf = features.fit_idf(data.part(data.escalation_split, "train"), max_features=500, min_df=1)
+    return features.tfidf_weights(data.training_set, vocab, idf)
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _ddl(schema: T.StructType) -> str:
 def _replace_object(spark: SparkSession, layer: str, name: str) -> None:
     """Drop ``<layer>.<name>`` whatever kind of object it is, creating the layer if needed."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    if spark.catalog.tableExists(name, layer):
+    if spark.catalog.tableExists(f"{layer}.{name}"):
         kind = spark.catalog.getTable(f"{layer}.{name}").tableType
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{layer}`.`{name}`")
 

@@ -99,3 +99,21 @@ def test_tfidf_matches_smoothed_idf_by_hand(spark):
     for t, v in raw.items():
         assert abs(weights[t] - v / norm) < 1e-9
     assert "please" in vocab and "there" not in vocab
+
+
+def test_flat_weights_equal_the_vector_featuriser(spark, sf001):
+    data = ModelData(spark, sf001)
+    rows = data.training_set
+    pipe, vocab = features.fit_tfidf(rows, max_features=300, min_df=2, output_col="v")
+    _, idf = features.fit_idf(rows, max_features=300, min_df=2)
+    flat = {(r["ticket_id"], r["term"]): r["weight"]
+            for r in features.tfidf_weights(rows.dropDuplicates(["ticket_id"]), vocab, idf).collect()}
+    dense = {}
+    for r in pipe.transform(rows.dropDuplicates(["ticket_id"])).select("ticket_id", "v").collect():
+        arr = r["v"].toArray()
+        for i, x in enumerate(arr):
+            if x != 0:
+                dense[(r["ticket_id"], vocab[i])] = x
+    assert flat.keys() == dense.keys()
+    assert all(abs(flat[k] - dense[k]) < 1e-12 for k in dense)
+    data.release()
