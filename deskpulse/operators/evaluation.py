@@ -52,6 +52,9 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: list |
         lits = F.array(*[F.lit(c) for c in classes])
         grid = df.sparkSession.range(1).select(F.explode(lits).alias("actual")).select(
             "actual", F.explode(lits).alias("predicted")
+        ).select(
+            F.col("actual").cast(counts.schema["actual"].dataType).alias("actual"),
+            F.col("predicted").cast(counts.schema["predicted"].dataType).alias("predicted"),
         )
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")

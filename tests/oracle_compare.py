@@ -20,6 +20,22 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return pd.DataFrame.from_records(cur.fetchall(), columns=cols)
 
 
+SPARK_TO_DUCKDB = {
+    "string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN", "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP", "int": "INTEGER",
+}
+
+
+def type_mismatches(folder: str, sql: str, spark_df) -> list[tuple]:
+    """Columns whose Spark type differs from the DuckDB result type."""
+    con = duckdb.connect()
+    for name in RAW:
+        con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
+    duck = [row[1] for row in con.execute(f"describe {sql}").fetchall()]
+    spark = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    return [(f.name, a, b) for f, a, b in zip(spark_df.schema.fields, spark, duck) if a != b]
+
+
 def _norm(v):
     if v is None:
         return None

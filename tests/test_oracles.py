@@ -8,7 +8,7 @@ import pytest
 
 from deskpulse.plans import marts as mart_jobs
 from deskpulse.plans import marts_sql, ml as ml_jobs, ml_sql, runs
-from oracle_compare import compare, duckdb_result
+from oracle_compare import compare, duckdb_result, type_mismatches
 
 JOBS = {
     **{name: getattr(mart_jobs, name) for name in marts_sql.ORACLES if hasattr(mart_jobs, name)},
@@ -31,5 +31,7 @@ def test_every_oracle_has_a_job():
 def test_job_matches_reference_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     expected = duckdb_result(folder, SQL[name])
-    problems = compare(JOBS[name](spark, folder), expected)
+    result = JOBS[name](spark, folder)
+    assert not type_mismatches(folder, SQL[name], result)
+    problems = compare(result, expected)
     assert not problems, problems
