@@ -7,11 +7,9 @@ A check returns a failure count and passes at 0:
 * ``accepted_values`` -- distinct non-NULL values outside the list, compared
   exactly (case and white space count; NULL passes)
 
-Checks of one table share scans: the uniqueness check and all NULL counts
-of a table come from one aggregation keyed on the unique column (partial
-aggregation keeps that shuffle to one row per key and map task), and all
-enumerations of a table come from one unpivot and group-by.  Every
-declared check reports a row, with 0 failures when nothing failed.
+All checks of one table come from a single scan and aggregation (grouping
+sets over the unique key and each enumerated column).  Every declared check
+reports a row, with 0 failures when nothing failed.
 """
 
 from __future__ import annotations
@@ -134,29 +132,43 @@ def invalid_values(df: DataFrame, table_name: str, accepted: dict[str, list[str]
     )
 
 
-def _key_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
-    """Failure counts of the uniqueness and NULL checks of one table, in one pass."""
-    if checks.unique:
-        key = checks.unique[0]
-        others = [c for c in checks.not_null if c != key]
-        per_key = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]
-        )
-        aggs = [F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"{key}|unique")]
-        if key in checks.not_null:
-            aggs.append(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias(f"{key}|not_null"))
-        aggs += [F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"{c}|not_null") for c in others]
-        wide = per_key.agg(*aggs)
-    elif checks.not_null:
-        wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}|not_null") for c in checks.not_null])
+def table_checks(df: DataFrame, checks: TableChecks) -> DataFrame:
+    """Failure counts of every check declared on one table, from one scan.
+
+    One aggregation with grouping sets groups the rows by the unique key
+    and, separately, by each enumerated column; ``grouping()`` tells the
+    sets apart.  Partial aggregation shrinks the enumeration sets to a few
+    rows per task, so the shuffle is about that of the key check alone.
+    """
+    key = checks.unique[0] if checks.unique else None
+    enums = list(checks.accepted)
+    others = [c for c in checks.not_null if c != key]
+    group_cols = ([key] if key else []) + enums
+    aggs = [F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]]
+    if group_cols:
+        sets = [[c] for c in group_cols]
+        g = df.groupingSets(sets, *group_cols).agg(*aggs, *[F.grouping(c).alias(f"_g_{c}") for c in group_cols])
     else:
-        return None
+        g = df.agg(*aggs)
+    results = []
+    if key:
+        in_key_set = F.col(f"_g_{key}") == 0
+        results.append(F.count_if(in_key_set & F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"{key}|unique"))
+        if key in checks.not_null:
+            results.append(F.sum(F.when(in_key_set & F.col(key).isNull(), F.col("_n"))).alias(f"{key}|not_null"))
+        results += [F.sum(F.when(in_key_set, F.col(f"_null_{c}"))).alias(f"{c}|not_null") for c in others]
+    elif others:
+        results += [F.sum(f"_null_{c}").alias(f"{c}|not_null") for c in others]
+    for c, values in checks.accepted.items():
+        outside = (F.col(f"_g_{c}") == 0) & F.col(c).isNotNull() & ~F.col(c).isin(values)
+        results.append(F.count_if(outside).alias(f"{c}|accepted_values"))
+    wide = g.agg(*results)
     long = wide.unpivot([], wide.columns, "_check", "failures")
     return long.select(
         F.lit(checks.table_name).alias("table_name"),
         F.split("_check", r"\|")[0].alias("column_name"),
         F.split("_check", r"\|")[1].alias("check_name"),
-        F.col("failures").cast("long").alias("failures"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
     )
 
 
@@ -166,18 +178,8 @@ def run_checks(tables: dict[str, DataFrame], declared: list[TableChecks]) -> Dat
     parts = []
     spec_rows = []
     for checks in declared:
-        df = tables[checks.table_name]
         spec_rows += checks.declared()
-        key_part = _key_checks(df, checks)
-        if key_part is not None:
-            parts.append(key_part)
-        if checks.accepted:
-            bad = invalid_values(df, checks.table_name, checks.accepted)
-            parts.append(
-                bad.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures")).select(
-                    "table_name", "column_name", F.lit("accepted_values").alias("check_name"), "failures"
-                )
-            )
+        parts.append(table_checks(tables[checks.table_name], checks))
     results = parts[0]
     for p in parts[1:]:
         results = results.unionByName(p)
