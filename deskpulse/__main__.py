@@ -12,7 +12,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from deskpulse.plans import marts, ml, runs
+from deskpulse.operators import reports
+from deskpulse.plans import build, marts, ml, runs
+from deskpulse.plans.context import SupportTables
 
 # Job name -> function of (spark, export folder).
 JOBS = {
@@ -44,6 +46,20 @@ JOBS = {
 }
 
 
+# Reports that can run on published marts, as functions of the table set.
+REPORTS_ON_MARTS = {
+    "sla_by_priority": lambda t: reports.sla_by_priority(t.fct_tickets),
+    "sla_overview": lambda t: reports.sla_overview(t.fct_tickets),
+    "sla_monthly_trend": lambda t: reports.sla_monthly_trend(t.fct_tickets),
+    "csat_ttest": lambda t: reports.csat_ttest(t.fct_tickets),
+    "agent_summary": lambda t: reports.agent_summary(t.fct_agent_performance),
+    "team_performance": lambda t: reports.team_performance(t.fct_agent_performance),
+    "level_performance": lambda t: reports.level_performance(t.fct_agent_performance),
+    "sla_analysis_report": lambda t: build.sla_analysis_report(t.fct_tickets),
+    "agent_performance_report": lambda t: build.agent_performance_report(t.fct_agent_performance),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="deskpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -51,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--marts", help="output folder of the nightly build: read marts from there")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
@@ -58,7 +75,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.exports:
         parser.error("give a known job and an export folder")
     spark = SparkSession.builder.appName(f"deskpulse-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.exports)
+    if args.marts:
+        tables = SupportTables(spark, args.exports, marts_root=args.marts)
+        if args.job in REPORTS_ON_MARTS:
+            result = REPORTS_ON_MARTS[args.job](tables)
+        else:
+            parser.error(f"--marts applies to: {', '.join(sorted(REPORTS_ON_MARTS))}")
+    else:
+        result = JOBS[args.job](spark, args.exports)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

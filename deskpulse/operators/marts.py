@@ -39,6 +39,13 @@ TICKET_COLUMNS = [
     "sla_target_hours", "sla_breached", "is_escalated", "csat_score", "satisfaction_rating",
 ]
 
+# Columns of the ticket fact, in order.
+FCT_TICKETS_COLUMNS = TICKET_COLUMNS + [
+    "agent_first_name", "agent_last_name", "agent_level", "assigned_team",
+    "company_name", "customer_plan", "customer_country", "customer_mrr",
+    "ticket_date", "ticket_year", "ticket_month", "ticket_week", "is_resolved", "sla_performance", "sla_usage_pct",
+]
+
 AGENT_WEEK_KEYS = ["agent_id", "agent_first_name", "agent_last_name", "agent_level", "assigned_team", "ticket_week"]
 
 SCORE_COLUMNS = [

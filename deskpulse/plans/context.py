@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.operators import marts, staging
 from deskpulse.sources.io import read_source
@@ -21,12 +22,24 @@ DEFAULT_AS_OF = "2026-01-01"
 
 
 class SupportTables:
-    """Lazily staged help-desk tables and marts of one export folder."""
+    """Lazily staged help-desk tables and marts of one export folder.
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF):
+    With ``marts_root`` (the output folder of the nightly build) the marts
+    are read from their published Parquet tables instead of being derived
+    again from the raw exports.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF,
+                 marts_root: str | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.marts_root = marts_root.rstrip("/") if marts_root else None
+
+    def _published(self, name: str) -> DataFrame | None:
+        if self.marts_root is None:
+            return None
+        return self.spark.read.parquet(f"{self.marts_root}/marts/{name}")
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
@@ -53,14 +66,26 @@ class SupportTables:
 
     @cached_property
     def dim_agents(self) -> DataFrame:
+        published = self._published("dim_agents")
+        if published is not None:
+            return published
         return marts.dim_agents(self.stg_agents, self.stg_agent_team_history, self.as_of)
 
     @cached_property
     def fct_tickets(self) -> DataFrame:
+        published = self._published("fct_tickets")
+        if published is not None:
+            # Partition columns come last in the stored layout; restore the mart's order.
+            return published.withColumn("ticket_year", F.col("ticket_year").cast("long")).select(
+                *marts.FCT_TICKETS_COLUMNS
+            )
         return marts.fct_tickets(self.stg_tickets, self.dim_agents, self.stg_customers)
 
     @cached_property
     def fct_agent_performance(self) -> DataFrame:
+        published = self._published("fct_agent_performance")
+        if published is not None:
+            return published
         return marts.fct_agent_performance(self.fct_tickets)
 
     def fct_customer_health(self, corrected: bool = False) -> DataFrame:

@@ -89,9 +89,16 @@ def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, pat
     columns = df.columns
     write_table(df, path, schema, partition_by)
     _replace_object(spark, layer, name)
-    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
     if partition_by:
+        # Declare the schema so partition columns keep their types (inference would narrow them).
+        stored = T.StructType([f for f in df.schema.fields if f.name not in partition_by]
+                              + [df.schema[c] for c in partition_by])
+        cols = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"CREATE TABLE `{layer}`.`{name}` ({_ddl(stored)}) USING parquet PARTITIONED BY ({cols}) "
+                  f"LOCATION '{path}'")
         spark.sql(f"MSCK REPAIR TABLE `{layer}`.`{name}`")
+    else:
+        spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{layer}`.`{name}`").select(*columns)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from deskpulse.operators import reports as reports_module
 from deskpulse.operators.features import first_customer_comment
 from deskpulse.plans import build, marts as mart_jobs
 from deskpulse.plans.context import SupportTables
@@ -65,3 +66,16 @@ def test_reports_cover_every_section(spark, sf001):
     agent = {r["section"] for r in
              build.agent_performance_report(t.fct_agent_performance).select("section").distinct().collect()}
     assert {"agent_summary", "top_agents", "agent_quadrants", "weekly_team_trend", "key_findings"} <= agent
+
+
+def test_reports_on_published_marts_equal_reports_from_exports(spark, sf001, scratch):
+    build.build_support_marts(spark, sf001, scratch).collect()
+    from_marts = SupportTables(spark, sf001, marts_root=scratch)
+    from_raw = SupportTables(spark, sf001)
+    assert from_marts.fct_tickets.schema.simpleString() == from_raw.fct_tickets.schema.simpleString()
+    stored = {f.name: f.dataType for f in spark.table("marts.fct_tickets").schema.fields}
+    assert stored == {f.name: f.dataType for f in from_raw.fct_tickets.schema.fields}
+    for report in ("sla_by_priority", "sla_monthly_trend"):
+        a = getattr(reports_module, report)(from_marts.fct_tickets)
+        b = getattr(reports_module, report)(from_raw.fct_tickets)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
