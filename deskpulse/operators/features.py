@@ -205,6 +205,18 @@ def sorted_texts(df: DataFrame, col: str) -> list[str]:
     return [r["v"] for r in rows]
 
 
+def sorted_texts_by_column(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """``sorted_texts`` of several columns from one pass over ``df``."""
+    tagged = F.array(*[
+        F.struct(F.lit(c).alias("col"), F.coalesce(F.col(c).cast("string"), F.lit("None")).alias("v")) for c in cols
+    ])
+    rows = df.select(F.explode(tagged).alias("e")).select("e.col", "e.v").distinct().orderBy("col", "v").collect()
+    out = {c: [] for c in cols}
+    for r in rows:
+        out[r["col"]].append(r["v"])
+    return out
+
+
 def label_encoders(df: DataFrame, cols: list[str] | None = None, prefix: str = "") -> list:
     """Transformers giving each categorical column its 0-based code-point rank among ``df``'s values.
 
@@ -218,9 +230,11 @@ def label_encoders(df: DataFrame, cols: list[str] | None = None, prefix: str = "
     stages.append(SQLTransformer(statement=f"SELECT *, {text_exprs}, "
                                            f"CASE WHEN sla_breached THEN 1.0 ELSE 0.0 END AS {prefix}sla_breached_code "
                                            f"FROM __THIS__"))
-    for c in cols or CODED_FEATURES[:3]:
+    coded = cols or CODED_FEATURES[:3]
+    texts = sorted_texts_by_column(df, coded)
+    for c in coded:
         stages.append(StringIndexerModel.from_labels(
-            sorted_texts(df, c), inputCol=f"{prefix}{c}_text", outputCol=f"{prefix}{c}_code", handleInvalid="keep"
+            texts[c], inputCol=f"{prefix}{c}_text", outputCol=f"{prefix}{c}_code", handleInvalid="keep"
         ))
     return stages
 
