@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from deskpulse.operators import reports as reports_module
+from deskpulse.operators import stats
 from deskpulse.operators.features import first_customer_comment
 from deskpulse.plans import build, marts as mart_jobs
 from deskpulse.plans.context import SupportTables
@@ -79,3 +80,38 @@ def test_reports_on_published_marts_equal_reports_from_exports(spark, sf001, scr
         a = getattr(reports_module, report)(from_marts.fct_tickets)
         b = getattr(reports_module, report)(from_raw.fct_tickets)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_approximate_quadrants_differ_only_between_medians(spark, sf01):
+    summary = mart_jobs.agent_summary(spark, sf01)
+    rows = summary.where(F.col("avg_csat").isNotNull() & F.col("avg_breach_rate").isNotNull())
+    exact = {tuple(r[:5]): r for r in mart_jobs.agent_quadrants(spark, sf01).collect()}
+    approx = {tuple(r[:5]): r for r in mart_jobs.agent_quadrants_approx(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    mc = stats.exact_median_frame(rows, "avg_csat").first()["median"]
+    mb = stats.exact_median_frame(rows, "avg_breach_rate").first()["median"]
+    vc = rows.select(F.percentile_approx("avg_csat", 0.5, 10_000)).first()[0]
+    vb = rows.select(F.percentile_approx("avg_breach_rate", 0.5, 10_000)).first()[0]
+    for k, e in exact.items():
+        a = approx[k]
+        if e["quadrant"] != a["quadrant"]:
+            between_c = min(mc, vc) <= e["avg_csat"] <= max(mc, vc)
+            between_b = min(mb, vb) <= e["avg_breach_rate"] <= max(mb, vb)
+            assert between_c or between_b
+
+
+def test_weekly_kpi_stream_matches_batch_after_two_exports(spark, sf001, scratch):
+    t = SupportTables(spark, sf001)
+    tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
+    land = f"{scratch}/landing"
+    first, second = tickets.randomSplit([0.6, 0.4], seed=11)
+    first.write.parquet(f"{land}/export=1")
+    out, ckpt = f"{scratch}/state", f"{scratch}/checkpoint"
+    ticket_streams.stream_agent_weekly_performance(spark, f"{land}/*", t.dim_agents, t.stg_customers, out, ckpt)
+    second.write.parquet(f"{land}/export=2")
+    got = ticket_streams.stream_agent_weekly_performance(spark, f"{land}/*", t.dim_agents, t.stg_customers, out, ckpt)
+    want = mart_jobs.fct_agent_performance(spark, sf001)
+    key = ["performance_key", "agent_id", "agent_first_name", "agent_last_name", "agent_level", "assigned_team",
+           "ticket_week", "tickets_resolved", "sla_breaches", "escalations", "sla_breach_rate", "escalation_rate"]
+    assert got.select(key).exceptAll(want.select(key)).count() == 0
+    assert want.select(key).exceptAll(got.select(key)).count() == 0
