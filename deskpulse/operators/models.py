@@ -112,7 +112,7 @@ def patience_rounds(losses: list[float], patience: int) -> int:
 def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str = "first_comment",
                            max_features: int = 500, max_rounds: int = 200, depth: int = 4,
                            learning_rate: float = 0.05, seed: int = 42, patience: int = 20,
-                           validation_fraction: float = 0.2) -> EscalationModel:
+                           validation_fraction: float = 0.2, checkpoint_interval: int = 10) -> EscalationModel:
     """Fit weighted boosted trees on codes plus TF-IDF of the given (training) rows.
 
     ``encode_on`` fixes the categorical codes (their value lists).  The
@@ -141,6 +141,7 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
             featuresCol="esc_features", labelCol="_esc_label", weightCol="_esc_weight",
             predictionCol="_esc_prediction",
             maxIter=rounds, maxDepth=depth, stepSize=learning_rate, seed=seed, lossType="logistic",
+            checkpointInterval=checkpoint_interval,
         )
         return est.setProbabilityCol("_esc_probability").setRawPredictionCol("_esc_raw")
 
