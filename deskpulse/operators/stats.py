@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deskpulse.operators.reuse import materialize
 
@@ -137,7 +135,11 @@ def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
 
 
 def student_t_two_sided_p(t: float, dof: float) -> float | None:
-    """Two-sided tail probability P(|T| >= |t|) of Student's t with ``dof`` degrees of freedom."""
+    """Two-sided tail probability P(|T| >= |t|) of Student's t with ``dof`` degrees of freedom.
+
+    Plain-Python version of ``t_two_sided_p`` for checking results and for
+    use on values already on the driver.
+    """
     if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
         return None
     if math.isinf(t):
@@ -145,14 +147,68 @@ def student_t_two_sided_p(t: float, dof: float) -> float | None:
     return regularized_incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
-@F.pandas_udf(T.DoubleType())
-def t_two_sided_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised Student-t two-sided p-value (one call per Arrow batch)."""
-    out = [
-        None if pd.isna(tv) or pd.isna(dv) else student_t_two_sided_p(float(tv), float(dv))
-        for tv, dv in zip(t, dof)
-    ]
-    return pd.Series(out, dtype="float64")
+# Lanczos approximation of the log-gamma function (g = 7, nine coefficients).
+LANCZOS_G = 7
+LANCZOS_COEFFICIENTS = [
+    0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313, -176.61502916214059,
+    12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6, 1.5056327351493116e-7,
+]
+
+
+def log_gamma(z: Column) -> Column:
+    """ln Gamma(z) for z >= 0.5, as a Spark expression (Lanczos)."""
+    zm = z - F.lit(1.0)
+    series = F.lit(LANCZOS_COEFFICIENTS[0])
+    for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        series = series + F.lit(c) / (zm + F.lit(float(i)))
+    t = zm + F.lit(LANCZOS_G + 0.5)
+    return F.lit(0.5 * math.log(2 * math.pi)) + (zm + F.lit(0.5)) * F.log(t) - t + F.log(series)
+
+
+def _continued_fraction(a: Column, b: Column, x: Column, steps: int = 300) -> Column:
+    """Continued fraction of the incomplete beta function (modified Lentz), unrolled over ``steps``."""
+    tiny = F.lit(1e-300)
+
+    def guard(v):
+        return F.when(F.abs(v) < tiny, tiny).otherwise(v)
+
+    d0 = F.lit(1.0) / guard(F.lit(1.0) - (a + b) * x / (a + F.lit(1.0)))
+    init = F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h"))
+
+    def step(acc, m):
+        m = m.cast("double")
+        m2 = F.lit(2.0) * m
+        aa = m * (b - m) * x / ((a - F.lit(1.0) + m2) * (a + m2))
+        d = F.lit(1.0) / guard(F.lit(1.0) + aa * acc["d"])
+        c = guard(F.lit(1.0) + aa / acc["c"])
+        h = acc["h"] * d * c
+        aa2 = -(a + m) * (a + b + m) * x / ((a + m2) * (a + F.lit(1.0) + m2))
+        d2 = F.lit(1.0) / guard(F.lit(1.0) + aa2 * d)
+        c2 = guard(F.lit(1.0) + aa2 / c)
+        return F.struct(c2.alias("c"), d2.alias("d"), (h * d2 * c2).alias("h"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["h"]
+
+
+def incomplete_beta(a: Column, b: Column, x: Column) -> Column:
+    """Regularised incomplete beta I_x(a, b) as a Spark expression (a, b >= 0.5)."""
+    front = F.exp(log_gamma(a + b) - log_gamma(a) - log_gamma(b) + a * F.log(x) + b * F.log1p(-x))
+    direct = front * _continued_fraction(a, b, x) / a
+    mirrored = F.lit(1.0) - front * _continued_fraction(b, a, F.lit(1.0) - x) / b
+    return (
+        F.when(x <= 0, F.lit(0.0))
+        .when(x >= 1, F.lit(1.0))
+        .when(x < (a + F.lit(1.0)) / (a + b + F.lit(2.0)), direct)
+        .otherwise(mirrored)
+    )
+
+
+def t_two_sided_p(t: Column, dof: Column) -> Column:
+    """Two-sided Student-t tail probability as a Spark expression; NULL without a statistic."""
+    x = dof / (dof + t * t)
+    return F.when(t.isNull() | dof.isNull() | (dof <= 0), F.lit(None).cast("double")).otherwise(
+        incomplete_beta(dof / F.lit(2.0), F.lit(0.5), x)
+    )
 
 
 def two_sample_t_test(df: DataFrame, value: str, group_flag: str, alpha: float = 0.05) -> DataFrame:
@@ -177,7 +233,7 @@ def two_sample_t_test(df: DataFrame, value: str, group_flag: str, alpha: float =
     se = F.sqrt(pooled * (F.try_divide(F.lit(1.0), nw) + F.try_divide(F.lit(1.0), nb)))
     t = F.try_divide(F.col("mean_within") - F.col("mean_breached"), se)
     out = s.select("n_within", "n_breached", "mean_within", "mean_breached", t.alias("t_stat"), dof.alias("_dof"))
-    out = out.withColumn("p_value", t_two_sided_p_value(F.col("t_stat"), F.col("_dof")))
+    out = out.withColumn("p_value", t_two_sided_p(F.col("t_stat"), F.col("_dof")))
     return out.select(
         "n_within", "n_breached", "mean_within", "mean_breached", "t_stat", "p_value",
         (F.col("p_value") < F.lit(alpha)).alias("significant"),

@@ -228,6 +228,14 @@ def test_student_t_tail_known_values():
     assert student_t_two_sided_p(0.0, 5) == 1.0
 
 
+def test_spark_t_tail_matches_python(spark):
+    cases = [(4.23636, 7.0), (2.228138852, 10.0), (0.0, 5.0), (-1.5, 3.0), (0.5, 1.0), (1.96, 30000.0), (None, 4.0)]
+    df = spark.createDataFrame(cases, "t double, v double")
+    for r in df.select("t", "v", stats.t_two_sided_p(F.col("t"), F.col("v")).alias("p")).collect():
+        want = student_t_two_sided_p(r["t"], r["v"])
+        assert (r["p"] is None and want is None) or math.isclose(r["p"], want, rel_tol=1e-9, abs_tol=1e-15)
+
+
 def test_running_totals_match_cumsum(spark):
     rows = [(i * 0.37 % 1.0, i % 3) for i in range(500)]
     df = spark.createDataFrame(rows, "s double, v long").groupBy("s").agg(F.sum("v").alias("v"))
