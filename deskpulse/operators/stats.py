@@ -17,27 +17,17 @@ from pyspark.sql import functions as F
 from deskpulse.operators.reuse import materialize
 
 
-# Largest input that running_totals orders in a single task.
-SINGLE_TASK_ROWS = 100_000
-
-
 def running_totals(df: DataFrame, order_cols: list, value_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over all rows up to and including this one.
 
     Rows are ordered by ``order_cols`` (Column expressions or names, with
-    any direction), which should identify a row uniquely.  The input is
-    stored once and counted: up to ``SINGLE_TASK_ROWS`` rows one ordered
-    window does it.  Beyond that the frame is range-partitioned on the
-    order; within a partition a window gives the local running sum, and a
-    small table of per-partition totals (one row per partition) gives each
-    partition its offset.
+    any direction), which should identify a row uniquely.  The frame is
+    range-partitioned on the order; within a partition a window gives the
+    local running sum, and a small table of per-partition totals (one row per
+    partition) gives each partition its offset.
     """
     spark = df.sparkSession
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    df = materialize(df)
-    if partitions is None and df.count() <= SINGLE_TASK_ROWS:
-        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select("*", *[F.sum(v).over(upto).alias(f"cum_{v}") for v in value_cols])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored once: both the local sums and the partition totals read it.
     ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
