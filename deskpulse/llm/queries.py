@@ -19,6 +19,7 @@ from deskpulse.llm import (
     line_quality,
     mixing,
     near_dedup,
+    passage_dedup,
     secret_scan,
     token_counts,
     weak_quality,
@@ -111,3 +112,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding among those of its label, at a cosine of 0.98 or more."""
     return lattice_dedup.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that documents share, with the first document of each."""
+    return passage_dedup.repeated_passages(_table(spark, folder, "documents"))
