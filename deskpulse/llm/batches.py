@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes of text in a slice; a longer document makes a slice of its own.
 SLICE_BYTES = 4 << 20
+# Up to so many ids (a few megabytes) go to every task, to pick their texts where they are read.
+SENT_IDS = 500_000
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -66,3 +69,13 @@ def with_text_columns(
 
     out = frame.mapInArrow(run, schema)
     return out.select(*[out[f"c{i}"].alias(c) for i, c in enumerate(kept)], *[out[f.name] for f in fields])
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is among the distinct, stored ``ids``.
+
+    A bounded number of ids is broadcast, so that only the texts needed are
+    shuffled afterwards; beyond it the join shuffles both sides.
+    """
+    few = ids.count() <= SENT_IDS
+    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.llm.batches import with_text_columns
+from deskpulse.llm.batches import texts_of, with_text_columns
 from deskpulse.llm.components import components
 from deskpulse.llm.pieces import gather
 from deskpulse.llm.words import mix, shingle_hashes, split_words
@@ -143,7 +143,8 @@ def similar_links(entries: DataFrame, texts: DataFrame, percent: int) -> DataFra
     link = _link_block(percent)
 
     def compare(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.join(texts, "id").select(*keys, "id", "component", "text").groupBy(*keys).applyInArrow(link, LINKS)
+        needed = texts_of(texts, materialize(rows.select("id").distinct()))
+        return rows.join(needed, "id").select(*keys, "id", "component", "text").groupBy(*keys).applyInArrow(link, LINKS)
 
     in_block = entries.select("bucket", F.pmod(F.xxhash64("id"), _blocks("n")).alias("block"), "id", F.col("id").alias("component"))
     links = materialize(compare(in_block, "bucket", "block"))
@@ -165,7 +166,7 @@ def similar_links(entries: DataFrame, texts: DataFrame, percent: int) -> DataFra
     visit = split.where("component <> bulk").select(
         "bucket", every("n").alias("block"), mine("apart").alias("part"), "id", "component"
     )
-    return links.union(compare(stay.union(visit).distinct(), "bucket", "block", "part"))
+    return links.union(compare(materialize(stay.union(visit).distinct()), "bucket", "block", "part"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:
