@@ -122,6 +122,8 @@ class Network:
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
         """Language and its probability for each text."""
+        if not self.languages:
+            return [pa.array(["und"] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
         data, owner, held = windows(texts)
         total = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(data), BATCH):
@@ -129,11 +131,9 @@ class Network:
             np.add.at(total, owner[part], self._forward(data[part])[0] * held[part, None])
         total /= np.maximum(total.sum(1, keepdims=True), 1e-12)
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        known = letters & (len(self.languages) > 0)
-        best = total.argmax(1) if self.languages else np.zeros(len(texts), np.int64)
-        names = pa.array([*self.languages, "und"]).take(pa.array(np.where(known, best, len(self.languages))))
-        score = total[np.arange(len(texts)), best] if self.languages else np.zeros(len(texts))
-        return [names, pa.array(np.where(known, np.minimum(score, 1), 0.0))]
+        best = total.argmax(1)
+        names = pa.array([*self.languages, "und"]).take(pa.array(np.where(letters, best, len(self.languages))))
+        return [names, pa.array(np.where(letters, np.minimum(total[np.arange(len(texts)), best], 1), 0.0))]
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = 4000, epochs: int = 4) -> Network:
