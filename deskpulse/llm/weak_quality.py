@@ -123,9 +123,13 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def fit_scorer(texts: pa.Array, good: np.ndarray, steps: int = 300, rate: float = 0.05) -> np.ndarray:
     """Weights, the bias last, of a logistic scorer that gives texts their probabilities ``good``."""
-    rows, dims, values = hashed_features(texts)
-    cells, which = np.unique(rows * DIMENSIONS + dims, return_inverse=True)
-    (rows, dims), values = np.divmod(cells, DIMENSIONS), np.bincount(which, values)
+    cells, values = [], []
+    for start in range(0, len(texts), 100):  # features of few texts at a time, each counted once
+        rows, dims, parts = hashed_features(texts.slice(start, 100))
+        distinct, which = np.unique((rows + start) * DIMENSIONS + dims, return_inverse=True)
+        cells.append(distinct)
+        values.append(np.bincount(which, parts))
+    (rows, dims), values = np.divmod(np.concatenate(cells), DIMENSIONS), np.concatenate(values)
     weights, mean, spread = (np.zeros(DIMENSIONS + 1) for _ in range(3))
     # Both sides weigh the same, however rare bad texts are.
     balance = np.where(good > 0.5, 0.5 / max((good > 0.5).mean(), 1e-9), 0.5 / max((good <= 0.5).mean(), 1e-9))
@@ -179,6 +183,9 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000) -> Scorer:
 
     sample = docs.select(docs[text].cast("string").alias("text")).where("text is not null")
     sample = sample.select(F.xxhash64("text").alias("place"), F.substring("text", 1, 20_000).alias("text"))
+    # About twice the rows wanted have a hash this low; the order then picks among them.
+    lowest = -(2**63) + int(min(1.0, (2 * sample_rows + 100) / counts.sum()) * (2**64 - 2**11))
+    sample = sample.where(F.col("place") <= lowest)
     sample = sample.orderBy("place", "text").limit(sample_rows).toArrow()["text"].combine_chunks()
     if not len(sample):
         return Scorer(np.zeros(DIMENSIONS + 1), accuracy)
