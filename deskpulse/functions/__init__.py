@@ -1,59 +1 @@
 """Column expressions: rounding, calendar labels, keys and business rules."""
-
-from deskpulse.functions.core import (
-    SURROGATE_NULL,
-    count_true,
-    hours_between,
-    lookup,
-    month_label,
-    months_crossed,
-    rate_pct,
-    round_half_up,
-    safe_ratio,
-    surrogate_key,
-    week_label,
-)
-from deskpulse.functions.rules import (
-    CATEGORIES,
-    CHANNELS,
-    LEVEL_ORDER,
-    PRIORITY_ORDER,
-    SLA_POLICY_HOURS,
-    TEAMS,
-    health_tier,
-    is_high_value_at_risk,
-    is_resolved,
-    recommended_team,
-    risk_tier,
-    sla_performance,
-    sla_target_hours,
-    sla_usage_pct,
-)
-
-__all__ = [
-    "CATEGORIES",
-    "CHANNELS",
-    "LEVEL_ORDER",
-    "PRIORITY_ORDER",
-    "SLA_POLICY_HOURS",
-    "SURROGATE_NULL",
-    "TEAMS",
-    "count_true",
-    "health_tier",
-    "hours_between",
-    "is_high_value_at_risk",
-    "is_resolved",
-    "lookup",
-    "month_label",
-    "months_crossed",
-    "rate_pct",
-    "recommended_team",
-    "risk_tier",
-    "round_half_up",
-    "safe_ratio",
-    "sla_performance",
-    "sla_target_hours",
-    "sla_usage_pct",
-    "surrogate_key",
-    "week_label",
-]

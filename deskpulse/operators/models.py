@@ -20,13 +20,13 @@ a persisted training frame.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -47,18 +47,6 @@ SCORE_OUTPUT = [
 ]
 
 
-# Rows per partition of a cached training frame.  Iterative fitters run one
-# job per iteration, so tiny partitions only add scheduling overhead, while
-# large inputs keep one partition per this many rows.
-ROWS_PER_PARTITION = 10_000
-
-
-def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
-    """Coalesce a frame to about one partition per ``ROWS_PER_PARTITION`` rows (never more than now)."""
-    want = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
-
-
 @dataclass
 class CategoryModel:
     model: PipelineModel
@@ -85,7 +73,7 @@ def train_category_model(train: DataFrame, text_col: str = "first_comment", labe
     indexer = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol="_cat_label")
     featured = indexer.transform(featuriser.transform(rows)).select("cat_features", "_cat_label")
     n = rows.count()
-    featured = sized_for_fitting(featured, n).persist(StorageLevel.MEMORY_AND_DISK)
+    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol="cat_features", labelCol="_cat_label", predictionCol="_cat_prediction",
         probabilityCol="_cat_probability", rawPredictionCol="_cat_raw", family="multinomial",
@@ -132,7 +120,7 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
         F.when(F.col("is_escalated"), F.lit(float(pos_weight))).otherwise(1.0).alias("_esc_weight"),
         validation_flag("ticket_id", seed, validation_fraction).alias("_valid"),
     )
-    featured = sized_for_fitting(featured, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
     fit_rows = featured.where(~F.col("_valid"))
     valid_rows = featured.where(F.col("_valid"))
 
@@ -239,11 +227,12 @@ def save_models(folder: str, category: CategoryModel, escalation: EscalationMode
 
 
 def load_models(spark: SparkSession, folder: str) -> tuple[CategoryModel, EscalationModel]:
-    """Load the models saved by ``save_models``; nothing is refitted."""
+    """Load the models saved by ``save_models`` in the given session; nothing is refitted."""
+    load = JavaMLReader(PipelineModel).session(spark).load
     meta = json.loads(spark.read.text(f"{folder}/metadata").first()["value"])
-    cat = CategoryModel(PipelineModel.load(f"{folder}/category_model"), meta["category_labels"],
+    cat = CategoryModel(load(f"{folder}/category_model"), meta["category_labels"],
                         meta["category_vocabulary"])
-    esc = EscalationModel(PipelineModel.load(f"{folder}/escalation_model"), meta["escalation_vocabulary"],
+    esc = EscalationModel(load(f"{folder}/escalation_model"), meta["escalation_vocabulary"],
                           meta["escalation_feature_order"], meta["escalation_rounds"])
     return cat, esc
 

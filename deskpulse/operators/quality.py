@@ -135,30 +135,25 @@ def invalid_values(df: DataFrame, table_name: str, accepted: dict[str, list[str]
 def table_checks(df: DataFrame, checks: TableChecks) -> DataFrame:
     """Failure counts of every check declared on one table, from one scan.
 
-    One aggregation with grouping sets groups the rows by the unique key
-    and, separately, by each enumerated column; ``grouping()`` tells the
-    sets apart.  Partial aggregation shrinks the enumeration sets to a few
-    rows per task, so the shuffle is about that of the key check alone.
+    One aggregation with grouping sets groups the rows by each unique column
+    and by each enumerated one; ``grouping()`` tells the sets apart.  Every
+    set holds all rows, so NULLs are counted in the first one only.  Partial
+    aggregation shrinks the enumeration sets to a few rows per task.
     """
-    key = checks.unique[0] if checks.unique else None
-    enums = list(checks.accepted)
-    others = [c for c in checks.not_null if c != key]
-    group_cols = ([key] if key else []) + enums
-    aggs = [F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]]
+    group_cols = list(dict.fromkeys([*checks.unique, *checks.accepted]))
+    aggs = [F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in checks.not_null]]
     if group_cols:
-        sets = [[c] for c in group_cols]
-        g = df.groupingSets(sets, *group_cols).agg(*aggs, *[F.grouping(c).alias(f"_g_{c}") for c in group_cols])
+        g = df.groupingSets([[c] for c in group_cols], *group_cols).agg(
+            *aggs, *[F.grouping(c).alias(f"_g_{c}") for c in group_cols]
+        )
+        every_row = F.col(f"_g_{group_cols[0]}") == 0
     else:
         g = df.agg(*aggs)
-    results = []
-    if key:
-        in_key_set = F.col(f"_g_{key}") == 0
-        results.append(F.count_if(in_key_set & F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"{key}|unique"))
-        if key in checks.not_null:
-            results.append(F.sum(F.when(in_key_set & F.col(key).isNull(), F.col("_n"))).alias(f"{key}|not_null"))
-        results += [F.sum(F.when(in_key_set, F.col(f"_null_{c}"))).alias(f"{c}|not_null") for c in others]
-    elif others:
-        results += [F.sum(f"_null_{c}").alias(f"{c}|not_null") for c in others]
+        every_row = F.lit(True)
+    results = [F.sum(F.when(every_row, F.col(f"_null_{c}"))).alias(f"{c}|not_null") for c in checks.not_null]
+    for key in checks.unique:
+        repeated = (F.col(f"_g_{key}") == 0) & F.col(key).isNotNull() & (F.col("_n") > 1)
+        results.append(F.count_if(repeated).alias(f"{key}|unique"))
     for c, values in checks.accepted.items():
         outside = (F.col(f"_g_{c}") == 0) & F.col(c).isNotNull() & ~F.col(c).isin(values)
         results.append(F.count_if(outside).alias(f"{c}|accepted_values"))
@@ -191,9 +186,7 @@ def run_checks(tables: dict[str, DataFrame], declared: list[TableChecks]) -> Dat
         ]))
     )
     keys = ["table_name", "column_name", "check_name"]
-    out = spec.join(results, keys, "left").select(
-        *keys, F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"), "_ord"
-    )
+    out = spec.join(results, keys, "left").select(*keys, "failures", "_ord")
     return out.orderBy("_ord").select(
         *keys, "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")
     )
@@ -209,10 +202,12 @@ def quality_report(source: DataFrame, staging: DataFrame, marts: DataFrame) -> D
 def duplicate_ticket_ids(tickets: DataFrame) -> DataFrame:
     """Ticket ids exported more than once: row count and number of distinct versions.
 
-    Exact repeats collapse first (one group per distinct full row, NULL
-    equal to NULL), so the second aggregation sees one row per version.
+    Repeated ids are found from the id column alone.  Of those tickets, exact
+    repeats collapse first (one group per distinct full row, NULL equal to
+    NULL), so the last aggregation sees one row per version.
     """
-    versions = tickets.groupBy(*tickets.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = tickets.groupBy("ticket_id").count().where("count > 1 and ticket_id is not null").select("ticket_id")
+    versions = tickets.join(repeated, "ticket_id", "left_semi").groupBy(*tickets.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
         F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("versions")
     )

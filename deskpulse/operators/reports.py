@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.core import count_true, month_label, rate_pct, round_half_up
 from deskpulse.functions.rules import CHANNELS, LEVEL_ORDER, PRIORITY_ORDER, TEAMS
 from deskpulse.operators.reuse import materialize
-from deskpulse.operators.stats import approx_median, exact_median, two_sample_t_test
+from deskpulse.operators.stats import approx_median, two_sample_t_test
 
 AGENT_KEYS = ["agent_id", "agent_first_name", "agent_last_name", "agent_level", "assigned_team"]
 
@@ -249,7 +249,7 @@ def agent_quadrants(summary: DataFrame) -> DataFrame:
     Stars; high and high, Investigate; low and low, Unusual; high breach
     with low CSAT, At risk.
     """
-    return _quadrants(summary, exact_median)
+    return _quadrants(summary, lambda df, c: df.agg(F.median(c)).scalar())
 
 
 def agent_quadrants_approx(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:

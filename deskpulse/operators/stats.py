@@ -45,33 +45,6 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str], parti
     )
 
 
-def exact_median_frame(df: DataFrame, col: str) -> DataFrame:
-    """One-row frame with the exact median of ``col`` (NULLs ignored).
-
-    The mean of the two middle values when the count is even, as in the
-    usual interpolated median.  Works on the value histogram: values are
-    counted first, so a column of rounded metrics reduces to a few hundred
-    rows before any ordering is needed.
-    """
-    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")))
-    cum = running_totals(counts, [col], ["n"])
-    total = counts.agg(F.sum("n")).scalar()
-    k1 = F.floor((total - F.lit(1)) / F.lit(2))
-    k2 = F.floor(total / F.lit(2))
-    # A value covers the 0-based ranks [cum_n - n, cum_n).
-    lo, hi = F.col("cum_n") - F.col("n"), F.col("cum_n")
-    picked = cum.agg(
-        F.max(F.when((lo <= k1) & (k1 < hi), F.col(col))).alias("v1"),
-        F.max(F.when((lo <= k2) & (k2 < hi), F.col(col))).alias("v2"),
-    )
-    return picked.select(((F.col("v1") + F.col("v2")) / F.lit(2.0)).alias("median"))
-
-
-def exact_median(df: DataFrame, col: str) -> Column:
-    """The exact median of ``col`` as a scalar subquery usable in any expression."""
-    return exact_median_frame(df, col).scalar()
-
-
 def approx_median(df: DataFrame, col: str, accuracy: int = 10_000) -> Column:
     """An approximate median (a value of the column, rank error about n/accuracy).
 

@@ -15,10 +15,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-from pyspark.storagelevel import StorageLevel
 
 from deskpulse.operators import evaluation, features, marts, models
+from deskpulse.operators.reuse import materialize
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
 from deskpulse.sources.io import read_source, write_table
@@ -34,17 +33,6 @@ class ModelData:
         self.seed = seed
         self.test_fraction = test_fraction
         self.tables = SupportTables(spark, root)
-        self._persisted: list[DataFrame] = []
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
 
     @cached_property
     def first_comments(self) -> DataFrame:
@@ -52,17 +40,17 @@ class ModelData:
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return self._keep(features.training_set(self.tables.fct_tickets, self.first_comments))
+        return materialize(features.training_set(self.tables.fct_tickets, self.first_comments))
 
     @cached_property
     def escalation_split(self) -> DataFrame:
-        return self._keep(features.stratified_split(self.training_set, "is_escalated", "ticket_id",
+        return materialize(features.stratified_split(self.training_set, "is_escalated", "ticket_id",
                                                     self.test_fraction, self.seed))
 
     @cached_property
     def category_split(self) -> DataFrame:
         rows = self.training_set.where(F.col("category").isNotNull())
-        return self._keep(features.stratified_split(rows, "category", "ticket_id", self.test_fraction, self.seed))
+        return materialize(features.stratified_split(rows, "category", "ticket_id", self.test_fraction, self.seed))
 
     def part(self, split: DataFrame, name: str) -> DataFrame:
         return split.where(F.col("split") == name).drop("split")
@@ -230,7 +218,6 @@ def ticket_ml_job(spark: SparkSession, root: str, folder: str | None = None) ->
     scores = models.score_tickets(data.training_set, cat, esc, _run_instant())
     write_table(scores, f"{folder}/ticket_ml_scores", TICKET_ML_SCORES)
     models.save_models(f"{folder}/models", cat, esc)
-    data.release()
     rebuild_ticket_scores(spark, root, folder)
     return spark.read.parquet(metrics_path)
 
@@ -246,16 +233,17 @@ def rebuild_ticket_scores(spark: SparkSession, root: str, folder: str) -> DataFr
 def batch_score_tickets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Score the current tickets with the models saved by ``ticket_ml_job`` and rebuild the score mart.
 
-    The models are loaded, never refitted; when no saved models exist yet
-    the training job runs once first.
+    The models are loaded, never refitted; without saved models the job fails.
     """
     folder = folder or job_folder(spark, "ticket_ml", root)
-    try:
-        cat, esc = models.load_models(spark, f"{folder}/models")
-    except AnalysisException:
-        ticket_ml_job(spark, root, folder)
-        cat, esc = models.load_models(spark, f"{folder}/models")
+    cat, esc = models.load_models(spark, f"{folder}/models")
     rows = training_set(spark, root)
     scores = models.score_tickets(rows, cat, esc, _run_instant())
     write_table(scores, f"{folder}/ticket_ml_scores", TICKET_ML_SCORES)
     return rebuild_ticket_scores(spark, root, folder)
+
+
+def train_and_batch_score(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``ticket_ml_job``, then score the current tickets in a batch with the models it saved."""
+    ticket_ml_job(spark, root)
+    return batch_score_tickets(spark, root)

@@ -1,27 +1 @@
 """Declared schemas and table input/output."""
-
-from deskpulse.sources.io import (
-    publish_table,
-    publish_view,
-    query_marts,
-    read_raw_tables,
-    read_source,
-    register_raw,
-    table_path,
-    write_table,
-)
-from deskpulse.sources.schemas import RAW_SCHEMAS, RAW_TABLES, TICKET_ML_SCORES
-
-__all__ = [
-    "RAW_SCHEMAS",
-    "RAW_TABLES",
-    "TICKET_ML_SCORES",
-    "publish_table",
-    "publish_view",
-    "query_marts",
-    "read_raw_tables",
-    "read_source",
-    "register_raw",
-    "table_path",
-    "write_table",
-]

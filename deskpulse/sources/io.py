@@ -100,8 +100,3 @@ def publish_table(spark: SparkSession, df: DataFrame, layer: str, name: str, pat
     else:
         spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{layer}`.`{name}`").select(*columns)
-
-
-def query_marts(spark: SparkSession, sql: str) -> DataFrame:
-    """Run ad hoc SQL over the published raw tables, staging views and marts."""
-    return spark.sql(sql)

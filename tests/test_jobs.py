@@ -88,8 +88,8 @@ def test_approximate_quadrants_differ_only_between_medians(spark, sf01):
     exact = {tuple(r[:5]): r for r in mart_jobs.agent_quadrants(spark, sf01).collect()}
     approx = {tuple(r[:5]): r for r in mart_jobs.agent_quadrants_approx(spark, sf01).collect()}
     assert exact.keys() == approx.keys()
-    mc = stats.exact_median_frame(rows, "avg_csat").first()["median"]
-    mb = stats.exact_median_frame(rows, "avg_breach_rate").first()["median"]
+    mc = rows.agg(F.median("avg_csat")).first()[0]
+    mb = rows.agg(F.median("avg_breach_rate")).first()[0]
     vc = rows.select(F.percentile_approx("avg_csat", 0.5, 10_000)).first()[0]
     vb = rows.select(F.percentile_approx("avg_breach_rate", 0.5, 10_000)).first()[0]
     for k, e in exact.items():

@@ -21,7 +21,6 @@ def fitted(spark, sf01):
     cat = data.fit_category()
     esc = data.fit_escalation()
     yield data, cat, esc
-    data.release()
 
 
 def test_category_model_beats_majority_class(fitted):
@@ -116,4 +115,3 @@ def test_flat_weights_equal_the_vector_featuriser(spark, sf001):
                 dense[(r["ticket_id"], vocab[i])] = x
     assert flat.keys() == dense.keys()
     assert all(abs(flat[k] - dense[k]) < 1e-12 for k in dense)
-    data.release()

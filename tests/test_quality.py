@@ -47,3 +47,16 @@ def test_cli_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "sla_by_priority" in listed and len(listed) == len(JOBS)
+
+
+def test_every_unique_column_is_checked_and_nulls_count_once(spark):
+    rows = [("a", "x", None), ("b", "x", "low"), ("c", "y", None)]
+    df = spark.createDataFrame(rows, "id string, code string, priority string")
+    two_keys = quality.TableChecks("t", unique=["id", "code"], not_null=["priority"], accepted={})
+    no_key = quality.TableChecks("u", unique=[], not_null=["priority"],
+                                 accepted={"priority": ["low"], "code": ["x", "y"]})
+    out = {(r[0], r[1], r[2]): (r["failures"], r["status"]) for r in
+           quality.run_checks({"t": df, "u": df}, [two_keys, no_key]).collect()}
+    assert out["t", "id", "unique"] == (0, "pass")
+    assert out["t", "code", "unique"] == (1, "fail")
+    assert out["t", "priority", "not_null"] == out["u", "priority", "not_null"] == (2, "fail")

@@ -200,16 +200,6 @@ def test_agent_means_are_unweighted(spark):
     assert r["avg_breach_rate"] == 50.0 and r["total_resolved"] == 10
 
 
-def test_exact_median_matches_python(spark):
-    values = [3.1, 1.2, 5.5, 2.2, 2.2, 9.0, 4.4, 7.7]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-    got = stats.exact_median_frame(df, "x").first()["median"]
-    s = sorted(values)
-    assert got == (s[3] + s[4]) / 2
-    odd = spark.createDataFrame([(v,) for v in values[:7]], "x double")
-    assert stats.exact_median_frame(odd, "x").first()["median"] == sorted(values[:7])[3]
-
-
 def test_ttest_matches_hand_computation(spark):
     within = [4.0, 4.5, 3.9, 5.0, 4.2]
     breached = [3.0, 2.5, 3.6, 3.1]
