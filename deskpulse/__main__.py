@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from deskpulse.operators import reports
-from deskpulse.plans import build, marts, ml, runs
+from deskpulse.plans import build, marts, ml, runs, versions
 from deskpulse.plans.context import SupportTables
 
 # Job name -> function of (spark, export folder).
@@ -36,6 +36,10 @@ JOBS = {
         "train_category_model", "train_escalation_model", "top_terms", "feature_importance", "score_tickets",
         "save_and_reload_models", "ticket_ml_job", "batch_score_tickets",
     )},
+    **{name: getattr(versions, name) for name in (
+        "ticket_current_state", "first_response_distribution", "first_response_distribution_approx",
+        "agent_backlog", "first_contact_resolution",
+    )},
     "build_support_marts": runs.nightly_build,
     "sla_analysis_report": runs.sla_report,
     "agent_performance_report": runs.agent_report,

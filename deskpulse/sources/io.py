@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from deskpulse.sources.schemas import RAW_SCHEMAS, TICKET_ML_SCORES
+from deskpulse.sources.schemas import RAW_SCHEMAS, TICKET_ML_SCORES, TICKET_VERSIONS
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,8 +21,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def schema_of(name: str) -> T.StructType:
-    """Declared schema of a raw table or of the scores table."""
-    return TICKET_ML_SCORES if name == "ticket_ml_scores" else RAW_SCHEMAS[name]
+    """Declared schema of a raw table, of the ticket change log or of the scores table."""
+    return {**RAW_SCHEMAS, "ticket_versions": TICKET_VERSIONS, "ticket_ml_scores": TICKET_ML_SCORES}[name]
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -78,6 +78,9 @@ TICKET_COMMENTS = _struct(
     ("created_at", _S),
 )
 
+# Change log of tickets: the whole ticket at each recorded state.
+TICKET_VERSIONS = T.StructType([*_struct(("version_id", T.LongType()), ("changed_at", _S)).fields, *TICKETS.fields])
+
 # Output of the ticket scoring job; input of the ticket score mart.
 TICKET_ML_SCORES = _struct(
     ("ticket_id", _S),

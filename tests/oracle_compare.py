@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW = ("agents", "agent_team_history", "customers", "tickets", "ticket_comments")
+RAW = ("agents", "agent_team_history", "customers", "tickets", "ticket_comments", "ticket_versions")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
