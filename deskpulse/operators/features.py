@@ -83,34 +83,31 @@ def stratified_split(df: DataFrame, stratum: str, key: str = "ticket_id", test_f
     the other columns; the first round(test_fraction * n) are ``test``.
 
     The order is never built in one task.  Rows are first counted per hash
-    bucket (the leading hex digits of the hash); a running count over the
-    buckets of each stratum (at most 16^digits rows) says which buckets lie
-    wholly before or after the cut.  Rows are then ranked only within their
-    bucket (a handful of rows each), which decides the one bucket that
-    straddles the cut.
+    bucket (the leading hex digits of the hash).  Running counts over the
+    buckets of each stratum (at most 16^digits rows) find the bucket in which
+    the cut falls.  All other rows are labelled where they are read; only the
+    rows of that bucket are shuffled and ranked.
     """
-    others = [c for c in df.columns if c not in (key,)]
+    others = [c for c in df.columns if c != key]
     d = df.withColumn("_h", split_hash(key, seed)).withColumn(
         "_bucket", F.conv(F.substring("_h", 1, bucket_hex_digits), 16, 10).cast("long")
     )
-    hist = d.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    by_bucket = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    # At most strata x 16^digits rows, stored once and joined back.
-    hist = materialize(hist.select(
-        F.col(stratum).alias("_hs"), F.col("_bucket").alias("_hb"), "_bn",
-        F.sum("_bn").over(by_bucket).alias("_cum"),
-        F.round(F.sum("_bn").over(Window.partitionBy(stratum)) * F.lit(test_fraction)).cast("long").alias("_k"),
-    ).withColumn("_before", F.col("_cum") - F.col("_bn")))
-    j = d.join(hist, d[stratum].eqNullSafe(hist["_hs"]) & (d["_bucket"] == hist["_hb"]), "inner")
-    # Ranks within a bucket (a few rows each) matter only in the bucket that straddles the cut.
-    rank_w = Window.partitionBy(stratum, "_bucket").orderBy("_h", *[F.asc_nulls_first(c) for c in others])
-    split = (
-        F.when(F.col("_cum") <= F.col("_k"), "test")
-        .when(F.col("_before") >= F.col("_k"), "train")
-        .when(F.col("_before") + F.row_number().over(rank_w) <= F.col("_k"), "test")
-        .otherwise("train")
-    )
-    return j.select(*df.columns, split.alias("split"))
+    hist = d.groupBy(F.col(stratum).alias("_stratum"), "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    by_bucket = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.round(F.sum("_n").over(Window.partitionBy("_stratum")) * F.lit(test_fraction)).cast("long")
+    hist = hist.select("_stratum", "_bucket", "_n", F.sum("_n").over(by_bucket).alias("_upto"), size.alias("_size"))
+    # The first bucket that is not wholly test rows, and how many of its rows still are.
+    cut = F.struct(F.col("_bucket").alias("_at"), (F.col("_size") - F.col("_upto") + F.col("_n")).alias("_take"))
+    cuts = hist.where("_upto > _size").groupBy("_stratum").agg(F.min(cut).alias("_cut"))
+    cuts = materialize(cuts.select("_stratum", "_cut.*"))
+    # A stratum without a cut is all test rows.
+    placed = d.join(cuts, d[stratum].eqNullSafe(cuts["_stratum"]), "left")
+    undecided = F.coalesce((F.col("_bucket") == F.col("_at")) & (F.col("_take") > 0), F.lit(False))
+    train = F.coalesce(F.col("_bucket") >= F.col("_at"), F.lit(False))
+    decided = placed.where(~undecided).select(*df.columns, F.when(train, "train").otherwise("test").alias("split"))
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_h", *[F.asc_nulls_first(c) for c in others]))
+    ranked = placed.where(undecided).select(*df.columns, F.when(place <= F.col("_take"), "test").otherwise("train").alias("split"))
+    return decided.union(ranked)
 
 
 def validation_flag(key: str, seed: int, fraction: float) -> F.Column:

@@ -23,7 +23,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import JavaMLReader
@@ -97,6 +97,18 @@ def patience_rounds(losses: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after ``rounds`` rounds: its first trees with their weights."""
+    sc = SparkSession.active().sparkContext
+    ml, whole = sc._jvm.org.apache.spark.ml, model._java_obj
+    trees = sc._gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(list(whole.trees())[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    short = ml.classification.GBTClassificationModel(f"{model.uid}_{rounds}", trees, weights, model.numFeatures, 2)
+    return model._copyValues(GBTClassificationModel(short), {model.maxIter: rounds})
+
+
 def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str = "first_comment",
                            max_features: int = 500, max_rounds: int = 200, depth: int = 4,
                            learning_rate: float = 0.05, seed: int = 42, patience: int = 20,
@@ -124,22 +136,16 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
     fit_rows = featured.where(~F.col("_valid"))
     valid_rows = featured.where(F.col("_valid"))
 
-    def gbt(rounds: int) -> GBTClassifier:
-        est = GBTClassifier(
-            featuresCol="esc_features", labelCol="_esc_label", weightCol="_esc_weight",
-            predictionCol="_esc_prediction",
-            maxIter=rounds, maxDepth=depth, stepSize=learning_rate, seed=seed, lossType="logistic",
-            checkpointInterval=checkpoint_interval,
-        )
-        return est.setProbabilityCol("_esc_probability").setRawPredictionCol("_esc_raw")
-
-    fitted = gbt(max_rounds).fit(fit_rows)
+    booster = GBTClassifier(
+        featuresCol="esc_features", labelCol="_esc_label", weightCol="_esc_weight", predictionCol="_esc_prediction",
+        maxIter=max_rounds, maxDepth=depth, stepSize=learning_rate, seed=seed, lossType="logistic",
+        checkpointInterval=checkpoint_interval,
+    )
+    fitted = booster.setProbabilityCol("_esc_probability").setRawPredictionCol("_esc_raw").fit(fit_rows)
     losses = list(fitted.evaluateEachIteration(valid_rows)) if valid_rows.take(1) else []
     rounds = patience_rounds(losses, patience) if losses else max_rounds
     if rounds < max_rounds:
-        # Boosting with full sampling is deterministic, so a refit with fewer
-        # rounds reproduces exactly the first trees of the long fit.
-        fitted = gbt(rounds).fit(fit_rows)
+        fitted = first_trees(fitted, rounds)
     featured.unpersist()
     model = PipelineModel(stages=[*prep.stages, fitted])
     order = [*CODED_FEATURES, *[f"tfidf_{t}" for t in vocab]]

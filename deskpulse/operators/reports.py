@@ -107,9 +107,9 @@ def csat_histogram(tickets: DataFrame, bins: int = 20) -> DataFrame:
     whose scores are all equal gets a single bin.  Every bin is reported,
     empty ones with 0.
     """
-    rated = tickets.where(F.col("csat_score").isNotNull() & F.col("sla_breached").isNotNull()).select(
-        "sla_breached", "csat_score"
-    )
+    rated = tickets.where(F.col("csat_score").isNotNull() & F.col("sla_breached").isNotNull())
+    # Counted per score once; bounds and bins both come from this small table.
+    rated = materialize(rated.groupBy("sla_breached", "csat_score").agg(F.count(F.lit(1)).alias("n")))
 
     def tenths(c):
         return round_half_up(F.lit(10.0) * F.col(c), 0).cast("long")
@@ -123,7 +123,7 @@ def csat_histogram(tickets: DataFrame, bins: int = 20) -> DataFrame:
         F.least(F.lit(bins - 1), F.floor(F.lit(bins) * (x10 - F.col("a10")) / span))
     ).cast("long")
     counts = rated.join(F.broadcast(bounds), "sla_breached").groupBy("sla_breached", bin_expr.alias("bin")).agg(
-        F.count(F.lit(1)).alias("tickets")
+        F.sum("n").alias("tickets")
     )
     grid = bounds.select(
         "sla_breached", "a", "b",

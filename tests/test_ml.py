@@ -115,3 +115,17 @@ def test_flat_weights_equal_the_vector_featuriser(spark, sf001):
                 dense[(r["ticket_id"], vocab[i])] = x
     assert flat.keys() == dense.keys()
     assert all(abs(flat[k] - dense[k]) < 1e-12 for k in dense)
+
+
+def test_first_trees_equal_a_shorter_fit(spark, scratch):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(300).selectExpr("double(id % 17) AS a", "double(id % 5) AS b", "double(id % 17 > 8 OR id % 7 = 0) AS label")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).cache()
+    fit = lambda rounds: GBTClassifier(maxIter=rounds, maxDepth=2, seed=1).fit(rows)
+    models.first_trees(fit(6), 3).write().save(f"{scratch}/cut")
+    cut = GBTClassificationModel.load(f"{scratch}/cut")
+    chances = lambda model: [r[0] for r in model.transform(rows).select("probability").collect()]
+    assert cut.getNumTrees == 3 and chances(cut) == chances(fit(3))
+    rows.unpersist()
