@@ -241,6 +241,8 @@ def staging_checks(spark: SparkSession, root: str) -> DataFrame:
 def mart_checks(spark: SparkSession, root: str, scores: DataFrame | None = None) -> DataFrame:
     """The declared checks on the marts, and on the ticket score mart when ``scores`` is given."""
     t = SupportTables(spark, root)
+    # All marts are built from the ticket fact: stored once, without its long text.
+    t.fct_tickets = materialize(t.fct_tickets.drop("subject"))
     tables = {
         "dim_agents": t.dim_agents,
         "fct_tickets": t.fct_tickets,

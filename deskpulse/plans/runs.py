@@ -29,9 +29,15 @@ def nightly_build(spark: SparkSession, root: str) -> DataFrame:
     return build.build_support_marts(spark, root, job_folder(spark, "support_marts", root))
 
 
+SLA_REPORT_COLUMNS = [
+    "priority", "channel", "assigned_team", "ticket_date", "sla_target_hours", "sla_performance", "sla_breached",
+    "first_response_hours", "resolution_hours", "csat_score",
+]
+
+
 def sla_report(spark: SparkSession, root: str) -> DataFrame:
     """The SLA analysis report as long rows."""
-    return build.sla_analysis_report(materialize(SupportTables(spark, root).fct_tickets))
+    return build.sla_analysis_report(materialize(SupportTables(spark, root).fct_tickets.select(*SLA_REPORT_COLUMNS)))
 
 
 def agent_report(spark: SparkSession, root: str) -> DataFrame:
