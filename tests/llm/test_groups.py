@@ -87,6 +87,24 @@ def test_shared_passages(frame):
     assert {(0, 80, 140, 0, True), (1, 0, 60, 0, False), (2, 20, 80, 0, False)} <= rows
 
 
+def _invented_words(rnd, n):
+    return ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(n)]
+
+
+def test_a_document_that_only_shares_a_sentence_hides_no_copy(frame):
+    """Made-up texts: documents 1 to 3 hold half of a passage, which 5 and 9 hold in full."""
+    rnd = random.Random(11)
+    docs = []
+    for group in range(0, 400, 10):
+        passage = _invented_words(rnd, 50)
+        for i in (1, 2, 3):
+            docs.append((group + i, _invented_words(rnd, 30) + passage[10:40] + _invented_words(rnd, 30)))
+        docs += [(group + i, _invented_words(rnd, 40) + passage + _invented_words(rnd, 40)) for i in (5, 9)]
+    found = passage_dedup.repeated_passages(frame([(i, " ".join(t), "s", "") for i, t in docs], DOCS)).collect()
+    want = {(group + i, 40, 90, group + 5, i == 5) for group in range(0, 400, 10) for i in (5, 9)}
+    assert {tuple(r) for r in found} == want
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(2)
     spots = rng.normal(size=(300, 8)) * 2
