@@ -105,6 +105,18 @@ def test_a_document_that_only_shares_a_sentence_hides_no_copy(frame):
     assert {tuple(r) for r in found} == want
 
 
+def test_passages_with_changed_words_are_whole():
+    mine = np.arange(56, dtype=np.uint64)
+    theirs = np.delete(mine, range(23, 33))  # six changed words in a row
+    assert passage_dedup.shared_runs(mine, theirs, 46, 0.75) == [(0, 55)]
+    # Common shingles scattered behind a near copy do not spoil it.
+    mine = np.arange(300, dtype=np.uint64)
+    theirs = np.concatenate([np.delete(mine[:60], [20, 21, 22, 23, 24]), mine[60::9]])
+    [(start, end)] = passage_dedup.shared_runs(mine, theirs, 46, 0.75)
+    assert start == 0 and end >= 59
+    assert passage_dedup.shared_runs(mine[:100], mine[:45], 46, 0.75) == []
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(2)
     spots = rng.normal(size=(300, 8)) * 2
