@@ -117,6 +117,32 @@ def test_passages_with_changed_words_are_whole():
     assert passage_dedup.shared_runs(mine[:100], mine[:45], 46, 0.75) == []
 
 
+@pytest.mark.parametrize("block", [passage_dedup.BLOCK, 3])
+def test_near_passages_equal_brute_force(frame, monkeypatch, block):
+    """Made-up texts, in which copies of a passage have up to three words changed."""
+    monkeypatch.setattr(passage_dedup, "BLOCK", block)
+    rnd = random.Random(12)
+    docs = []
+    for _ in range(150):
+        passage = _invented_words(rnd, 60)
+        for _ in range(3):
+            copy = list(passage)
+            for at in rnd.sample(range(60), rnd.randint(0, 3)):
+                copy[at] = "other"
+            docs.append(_invented_words(rnd, 20) + copy + _invented_words(rnd, 20))
+    sets = [[hash(tuple(d[i : i + 5])) for i in range(len(d) - 4)] for d in docs]
+
+    def alike(a, b):
+        common = np.isin(sets[a], sets[b])
+        spans = combinations(np.flatnonzero(common), 2)
+        return any(e - s >= 45 and common[s : e + 1].mean() >= 0.75 for s, e in spans)
+
+    want = {i for i in range(len(docs)) for j in range(i - i % 3, i - i % 3 + 3) if i != j and alike(i, j)}
+    found = passage_dedup.repeated_passages(frame([(i, " ".join(d), "s", "") for i, d in enumerate(docs)], DOCS))
+    got = {r["doc_id"] for r in found.collect()}
+    assert got <= want and len(got) >= 0.99 * len(want)
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(2)
     spots = rng.normal(size=(300, 8)) * 2
