@@ -63,6 +63,7 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    key: str | None = None,
 ) -> DataFrame:
     """How many words of each document a mix of its source takes.
 
@@ -71,11 +72,18 @@ def mix(
     document, repeats counted.  The words taken of a source add up to its
     target, rounded.  Null and empty texts have size 0 and give nothing;
     documents without a source form one of their own.  See
-    ``source_targets`` for ``weights``, ``share`` and ``most``.
+    ``source_targets`` for ``weights``, ``share`` and ``most``.  Where ids may
+    be missing or repeated, ``key`` names a stored column that tells rows
+    apart; it is returned in place of ``doc_id``.
     """
-    sized = materialize(docs.select(docs[doc_id].alias("id"), docs[source].alias("source"), word_count(docs[text]).alias("size")))
+    key = key or doc_id
+    place = F.when(docs[doc_id].isNull(), F.xxhash64(docs[text])).otherwise(F.xxhash64(docs[doc_id]))
+    sized = docs.select(
+        docs[key].alias("id"), docs[source].alias("source"), word_count(docs[text]).alias("size"), place.alias("place")
+    )
+    sized = materialize(sized)
     targets = source_targets(sized, weights, share, most)
-    order = [F.col("source").asc_nulls_last(), F.xxhash64("id"), F.col("id"), F.col("size")]
+    order = [F.col("source").asc_nulls_last(), F.col("place"), F.col("id"), F.col("size")]
     placed = running_totals(sized, order, ["size"]).withColumnRenamed("source", "name")
     joined = placed.join(targets, placed["name"].eqNullSafe(targets["source"]))
     budget = F.round("target").cast("long")
@@ -84,7 +92,7 @@ def mix(
     part = F.greatest(F.lit(0), F.least(F.col("size"), budget - passes * F.col("source_size") - ahead))
     taken = F.col("size") * passes + part
     return joined.select(
-        F.col("id").alias(doc_id), "size", "source_size", "target", taken.cast("long").alias("taken")
+        F.col("id").alias(key), "size", "source_size", "target", taken.cast("long").alias("taken")
     )
 
 
@@ -93,7 +101,8 @@ def mixed_documents(docs: DataFrame, taken: DataFrame, doc_id: str = "doc_id", t
 
     A document is repeated for every whole pass over it.  Where the budget of
     its source ends within it, its first words, joined by single spaces, come
-    once more.  ``taken`` is the result of ``mix``; ids are unique.
+    once more.  ``taken`` is the result of ``mix``; ids are unique
+    (else give its ``key`` as ``doc_id``).
     """
     parts = taken.where("taken > 0").select(F.col(doc_id).alias("id"), "size", "taken")
     rows = docs.select(docs[doc_id].alias("id"), F.struct("*").alias("doc")).join(parts, "id")

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from deskpulse.llm import lattice_dedup, mixing, near_dedup, passage_dedup
 from deskpulse.llm.components import components
 
@@ -203,3 +204,15 @@ def test_mixed_documents_hold_the_words_taken(frame):
     rows = mixing.mixed_documents(docs, taken).collect()
     assert sorted(map(tuple, rows)) == [(1, "a", "s", "x"), (1, "a b c", "s", "x"), (1, "a b c", "s", "x"), (2, "d", "s", "y")]
     assert mixing.mix(docs.limit(0), weights=[1]).count() == 0
+
+
+def test_stages_keep_rows_apart_without_unique_ids(spark, frame):
+    rnd = random.Random(13)
+    texts = [" ".join(_invented_words(rnd, 20)) for _ in range(12)]
+    ids = [None, None, None, 5, 5, 5, 6, 7, 8, 9, 10, 11]
+    docs = frame([*zip(ids, texts, ["s"] * 12, ["x"] * 12), (5, texts[7], "s", "copy"), (None, texts[0], "s", "copy")], DOCS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in left.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_sources(spark, left, "").collect()
+    assert sum(len(r["text"].split()) for r in mixed) == 1.5 * 12 * 20
+    assert {r["text"] for r in mixed} >= set(texts)
