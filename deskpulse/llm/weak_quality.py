@@ -121,15 +121,21 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return rows, dims, np.concatenate([np.repeat(8 / np.maximum(sizes, 1), sizes), np.ones(names.size)])
 
 
-def fit_scorer(texts: pa.Array, good: np.ndarray, steps: int = 300, rate: float = 0.05) -> np.ndarray:
-    """Weights, the bias last, of a logistic scorer that gives texts their probabilities ``good``."""
-    cells, values = [], []
-    for start in range(0, len(texts), 100):  # features of few texts at a time, each counted once
-        rows, dims, parts = hashed_features(texts.slice(start, 100))
-        distinct, which = np.unique((rows + start) * DIMENSIONS + dims, return_inverse=True)
-        cells.append(distinct)
-        values.append(np.bincount(which, parts))
-    (rows, dims), values = np.divmod(np.concatenate(cells), DIMENSIONS), np.concatenate(values)
+def _training_rows(texts: pa.Array) -> list[pa.Array]:
+    """Vote pattern of each text, and its distinct features with their values."""
+    rows, dims, parts = hashed_features(texts)
+    distinct, which = np.unique(rows * DIMENSIONS + dims, return_inverse=True)
+    rows, dims = np.divmod(distinct, DIMENSIONS)
+    starts = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(starts, pa.array(v)) for v in (dims.astype(np.int32), np.bincount(which, parts))]
+    return [*_patterns(texts), *lists]
+
+
+def fit_scorer(rows: np.ndarray, dims: np.ndarray, values: np.ndarray, good: np.ndarray, steps: int = 300, rate: float = 0.05) -> np.ndarray:
+    """Weights, the bias last, of a logistic scorer that gives texts their probabilities ``good``.
+
+    ``rows``, ``dims`` and ``values`` are the texts' features, each once.
+    """
     weights, mean, spread = (np.zeros(DIMENSIONS + 1) for _ in range(3))
     # Both sides weigh the same, however rare bad texts are.
     balance = np.where(good > 0.5, 0.5 / max((good > 0.5).mean(), 1e-9), 0.5 / max((good <= 0.5).mean(), 1e-9))
@@ -165,7 +171,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000) -> Scorer:
 
     Vote patterns are counted over the whole corpus; there are at most
     ``3 ** len(LABELLERS)``.  The scorer learns from the ``sample_rows``
-    documents of lowest text hash, of each at most 20,000 characters.
+    distinct texts of lowest hash, each whole; only their features reach the driver.
     Without any document every text scores one half.
     """
     pattern = [T.StructField("pattern", T.LongType())]
@@ -182,16 +188,17 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000) -> Scorer:
     accuracy = dict(zip(LABELLERS, (agree.sum(0) / np.maximum(voted, 1)).tolist()))
 
     sample = docs.select(docs[text].cast("string").alias("text")).where("text is not null")
-    sample = sample.select(F.xxhash64("text").alias("place"), F.substring("text", 1, 20_000).alias("text"))
-    # About twice the rows wanted have a hash this low; the order then picks among them.
-    lowest = -(2**63) + int(min(1.0, (2 * sample_rows + 100) / counts.sum()) * (2**64 - 2**11))
-    sample = sample.where(F.col("place") <= lowest)
-    sample = sample.orderBy("place", "text").limit(sample_rows).toArrow()["text"].combine_chunks()
-    if not len(sample):
+    sample = sample.select(F.xxhash64("text").alias("place"), "text")
+    highest = sample.select("place").distinct().orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
+    if highest is None:
         return Scorer(np.zeros(DIMENSIONS + 1), accuracy)
-    seen = _patterns(sample)[0].to_numpy()
-    at = np.minimum(np.searchsorted(codes, seen), len(codes) - 1)
-    return Scorer(fit_scorer(sample, good[at]), accuracy)
+    sample = sample.where(F.col("place") <= highest).groupBy("place").agg(F.min("text").alias("text"))
+    features = [T.StructField("dims", T.ArrayType(T.IntegerType())), T.StructField("parts", T.ArrayType(T.DoubleType()))]
+    sample = with_text_columns(sample, "text", [*pattern, *features], _training_rows, ["place"]).toArrow().sort_by("place")
+    dims, parts = sample["dims"].combine_chunks(), sample["parts"].combine_chunks()
+    texts = np.repeat(np.arange(len(sample)), pc.list_value_length(dims).to_numpy())
+    at = np.searchsorted(codes, sample["pattern"].to_numpy())
+    return Scorer(fit_scorer(texts, dims.flatten().to_numpy(), parts.flatten().to_numpy(), good[at]), accuracy)
 
 
 def classify(docs: DataFrame, scorer: Scorer, text: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -87,6 +87,24 @@ def test_quality_without_labels(frame):
     assert weak_quality.classify(empty, weak_quality.fit(empty)).count() == 0
 
 
+def test_quality_learns_from_distinct_whole_texts(frame, monkeypatch):
+    """Made-up texts: one has a thousand copies, and one turns bad after its first 20,000 characters."""
+    good, bad = _corpus(random.Random(7), 60)
+    late = " ".join(good * 10)[:20_000] + " " + " ".join(bad * 40)
+    texts = sorted(set(good + bad + [late]))
+    seen = []
+    learn = weak_quality.fit_scorer
+    monkeypatch.setattr(weak_quality, "fit_scorer", lambda *a: seen.append(a) or learn(*a))
+    weak_quality.fit(frame([(i, t, "", "") for i, t in enumerate(texts + good[:1] * 1000)], DOCS), sample_rows=len(texts))
+    rows, dims, values, probabilities = seen[0]
+    assert len(probabilities) == len(texts)
+    _, want, parts = weak_quality.hashed_features(pa.array([late]))
+    want = np.bincount(want, parts, weak_quality.DIMENSIONS)
+    found = [np.bincount(dims[rows == i], values[rows == i], weak_quality.DIMENSIONS) for i in range(len(texts))]
+    # The last three bytes are hashed together with the text that follows in the batch.
+    assert min(np.abs(f - want).max() for f in found) < 1e-3
+
+
 def test_vote_estimates_recover_labellers():
     rng = np.random.default_rng(1)
     good = rng.random(20000) < 0.8
