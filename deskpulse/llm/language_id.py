@@ -139,25 +139,25 @@ class Network:
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = 4000, epochs: int = 4) -> Network:
     """Trains on at most ``rows`` labelled texts, shared evenly among the languages.
 
-    Texts are chosen by hash, and of each a stretch of up to 512 characters
+    Copies of a text count once.  Texts are chosen by hash, and of each a stretch of up to 512 characters
     from a place chosen by hash.  Rows without text or language are left out;
     without any, every prediction is ``und``.
     """
     texts = labelled.select(labelled[text].cast("string").alias("text"), labelled[language].alias("language"))
     texts = texts.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = texts.groupBy("language").count().orderBy(F.desc("count"), "language").limit(rows).collect()
+    place = F.xxhash64("text")
+    counts = texts.select("language", place).distinct().groupBy("language").count().orderBy(F.desc("count"), "language").limit(rows).collect()
     if not counts:
         return Network([], {})
     languages = sorted(r["language"] for r in counts)
     each = rows / len(languages)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["language"], min(1.0, each / r["count"]))])
-    place = F.xxhash64("text")
     chance = F.pmod(place, F.lit(1_000_003)) / F.lit(1_000_003.0)
     begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - 511, F.lit(1))) + 1
     chosen = texts.where(chance < share[F.col("language")]).select(
         place.alias("place"), "language", F.col("text").substr(begin.cast("int"), F.lit(512)).alias("text")
     )
-    sample = chosen.orderBy("place", "text", "language").limit(rows).toArrow()
+    sample = chosen.distinct().orderBy("place", "text", "language").limit(rows).toArrow()
     network = Network.new(languages)
     data, owner, held = windows(sample["text"].combine_chunks())
     truth = np.searchsorted(languages, sample["language"].to_numpy())[owner]

@@ -127,3 +127,13 @@ def test_language_of_held_out_texts(frame):
     assert {tuple(r) for r in language_id.identify(odd, network).select("lang_pred", "score").collect()} == {("und", 0.0)}
     untrained = language_id.identify(docs, language_id.fit(docs.limit(0)))
     assert untrained.select("lang_pred").distinct().collect()[0][0] == "und"
+
+
+def test_language_sample_counts_copies_once(frame, monkeypatch):
+    """Made-up texts, one of them with five hundred copies."""
+    seen = []
+    monkeypatch.setattr(language_id.Network, "train", lambda self, data, truth, epochs: seen.append(truth))
+    rows = [(i, f"the house {'abcdefgh'[i % 8] * (i + 32)}", "en", "") for i in range(40)] + [(i, "one text that a great many others copy", "en", "") for i in range(500)]
+    rows += [(i, f"la maison {'abcdefgh'[i % 8] * (i + 32)}", "fr", "") for i in range(40)]
+    language_id.fit(frame(rows, "doc_id long, text string, lang string, score string"), rows=100)
+    assert np.bincount(seen[0]).tolist() == [41, 40]
