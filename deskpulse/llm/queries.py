@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents`` and ``embeddings`` as Parquet.
+"""Corpus jobs over a folder of tables: ``documents``, ``embeddings`` and ``pages`` as Parquet.
 
 Each job runs one operator over every row and returns a row per document or
 vector, with digests in place of long results, so that two runs can be
@@ -8,6 +8,7 @@ compared cheaply.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from deskpulse.llm import (
     near_dedup,
     passage_dedup,
     secret_scan,
+    source_divergence,
     token_counts,
+    warc,
     weak_quality,
 )
+from deskpulse.plans.workspace import work_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +121,15 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 or more words that documents share, with the first document of each."""
     return passage_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC archives below the session's shared folder and lists what the archives hold."""
+    archives = f"{work_root(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, folder, "pages"), archives, date="2024-01-01T00:00:00Z")
+    return warc.read_archives(spark, archives, payloads=False).drop("url")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language and the words that set each source apart."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
