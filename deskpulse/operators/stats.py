@@ -45,6 +45,26 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str], parti
     )
 
 
+def with_next(df: DataFrame, order_cols: list[str], value_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``next``: the ``value_cols`` of the row after this one, as a struct, NULL on the last row of all.
+
+    Rows are ordered by ``order_cols``, ascending with NULL first.  Callers
+    that want the next row of the same group order by the group first and
+    compare it.  As in ``running_totals`` the order is cut into ranges, so a
+    group of any size is spread over tasks; the first row of each range is
+    handed to the range before it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()))
+    values = F.struct(*value_cols)
+    firsts = ranged.groupBy("_part").agg(F.min_by(values, F.struct(*order_cols)).alias("_first"))
+    # One row per range partition: bounded by the partition count.
+    edges = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_edge"))
+    local = ranged.withColumn("_next", F.lead(values).over(Window.partitionBy("_part").orderBy(*order_cols)))
+    out = local.join(F.broadcast(edges), "_part")
+    return out.select(*df.columns, F.coalesce("_next", "_edge").alias("next"))
+
+
 def approx_median(df: DataFrame, col: str, accuracy: int = 10_000) -> Column:
     """An approximate median (a value of the column, rank error about n/accuracy).
 

@@ -16,7 +16,7 @@ from deskpulse.operators.reuse import materialize
 from deskpulse.plans import build
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
-from deskpulse.streaming import ticket_streams
+from deskpulse.streaming import ticket_changes, ticket_streams
 
 
 def export_glob(root: str, table: str) -> str:
@@ -81,3 +81,19 @@ def comment_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ticket_streams.ingest_ticket_comments(
         spark, export_glob(root, "ticket_comments"), f"{folder}/ticket_comments", f"{folder}/checkpoint"
     )
+
+
+def open_queue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live queue of unresolved tickets per agent and priority over the ticket change log."""
+    folder = _stream_folder(spark, "stream_open_queue", root)
+    return ticket_changes.stream_open_queue(
+        spark, export_glob(root, "ticket_versions"), f"{folder}/queue", f"{folder}/checkpoint"
+    )
+
+
+def sla_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Live list of tickets with an overdue or late first response over the ticket change log."""
+    folder = _stream_folder(spark, "stream_sla_alerts", root)
+    return ticket_changes.stream_sla_alerts(
+        spark, export_glob(root, "ticket_versions"), f"{folder}/alerts", f"{folder}/checkpoint"
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskpulse.operators import staging, versions
+from deskpulse.operators import contacts, staging, versions, waiting
+from deskpulse.plans.context import SupportTables
 from deskpulse.sources.io import read_source
 
 
@@ -43,3 +45,36 @@ def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
     return versions.first_contact_resolution(
         _current(spark, root, "customer_id", "category", "status", "created_at", "resolved_at")
     )
+
+
+def ticket_state_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that tickets spend in each status, per priority and month."""
+    return waiting.ticket_state_hours(_versions(spark, root))
+
+
+def ticket_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """How long each ticket waited open and pending, and how often it was reopened or handed over."""
+    return waiting.ticket_lifecycle(_versions(spark, root))
+
+
+def response_working_hours(spark: SparkSession, root: str) -> DataFrame:
+    """First-response time of each ticket between 09:00 and 17:00 on weekdays, and whether it exceeds the target."""
+    return waiting.response_working_hours(_current(spark, root, "priority", "created_at", "first_response_at"))
+
+
+def resolution_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of tickets still unresolved after each hour, per priority."""
+    end = _versions(spark, root).agg(F.max("changed_at")).first()[0]
+    tickets = _current(spark, root, "priority", "status", "created_at", "resolved_at")
+    return waiting.resolution_time_curve(tickets, F.lit(end).cast("timestamp_ntz"))
+
+
+def customer_contact_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Separate occasions on which each customer got in touch, over all their tickets."""
+    comments = SupportTables(spark, root).stg_ticket_comments
+    return contacts.customer_contact_sessions(comments, _current(spark, root, "customer_id"))
+
+
+def breach_reach_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that SLA breaches reach, at every level of team, channel and month."""
+    return contacts.breach_reach_cube(SupportTables(spark, root).fct_tickets)

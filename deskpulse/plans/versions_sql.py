@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the jobs over the change log of tickets, stated as plainly as possible."""
 
+from deskpulse.plans.marts_sql import FCT_TICKETS_SQL
+
 CURRENT = """
 SELECT version_id, CAST(changed_at AS TIMESTAMP) AS changed_at, ticket_id, customer_id, agent_id, subject, category,
   priority, status, channel, CAST(created_at AS TIMESTAMP) AS created_at,
@@ -45,9 +47,127 @@ SELECT category, month, count(*) AS resolved_tickets, CAST(count(*) FILTER (agai
 FROM r GROUP BY ALL
 """
 
+SPANS = """
+SELECT *, lead(changed) OVER w AS until, lead(status) OVER w AS next_status, lead(agent_id) OVER w AS next_agent
+FROM (SELECT DISTINCT ticket_id, version_id, CAST(changed_at AS TIMESTAMP) AS changed, status, priority, agent_id FROM ticket_versions)
+WINDOW w AS (PARTITION BY ticket_id ORDER BY changed, version_id)
+"""
+
+STATE_HOURS = f"""
+WITH s AS (
+  SELECT ticket_id, status, priority, changed,
+    coalesce(until, (SELECT max(CAST(changed_at AS TIMESTAMP)) FROM ticket_versions)) AS until FROM ({SPANS})
+), m AS (
+  SELECT *, unnest(generate_series(date_trunc('month', changed), until, INTERVAL 1 MONTH)) AS first FROM s
+), p AS (
+  SELECT *, date_diff('microsecond', greatest(changed, first), least(until, first + INTERVAL 1 MONTH)) AS micros FROM m
+)
+SELECT status, priority, strftime(first, '%Y-%m') AS month, count(DISTINCT ticket_id) AS tickets,
+  CAST(sum(micros) AS DOUBLE) / 3.6e9 AS hours
+FROM p WHERE micros > 0 GROUP BY ALL
+"""
+
+LIFECYCLE = f"""
+SELECT ticket_id, count(*) AS versions,
+  coalesce(CAST(sum(date_diff('microsecond', changed, until)) FILTER (status = 'open') AS DOUBLE), 0) / 3.6e9 AS open_hours,
+  coalesce(CAST(sum(date_diff('microsecond', changed, until)) FILTER (status = 'pending') AS DOUBLE), 0) / 3.6e9
+    AS pending_hours,
+  count(*) FILTER (status IN ('solved', 'closed') AND next_status IN ('open', 'pending')) AS reopened,
+  count(*) FILTER (agent_id <> next_agent) AS handovers
+FROM ({SPANS}) GROUP BY ALL
+"""
+
+# Working time counted day by day.
+WORKING_HOURS = f"""
+WITH t AS ({CURRENT}), d AS (
+  SELECT ticket_id, created_at, first_response_at, unnest(generate_series(date_trunc('day', created_at),
+    greatest(first_response_at, created_at), INTERVAL 1 DAY)) AS day
+  FROM t WHERE first_response_at IS NOT NULL
+), w AS (
+  SELECT ticket_id, CAST(sum(CASE WHEN isodow(day) <= 5 THEN greatest(0, date_diff('microsecond',
+      greatest(created_at, day + INTERVAL 9 HOUR), least(first_response_at, day + INTERVAL 17 HOUR))) ELSE 0 END) AS DOUBLE)
+    / 3.6e9 AS working_hours
+  FROM d GROUP BY ALL
+)
+SELECT t.ticket_id, working_hours, working_hours >
+  CASE priority WHEN 'low' THEN 48 WHEN 'normal' THEN 24 WHEN 'high' THEN 8 WHEN 'urgent' THEN 2 END AS breached
+FROM t LEFT JOIN w USING (ticket_id)
+"""
+
+CURVE = f"""
+WITH t AS (
+  SELECT priority, resolved_at IS NOT NULL AS done, CAST(greatest(0, floor(date_diff('microsecond', created_at,
+    coalesce(resolved_at, (SELECT max(CAST(changed_at AS TIMESTAMP)) FROM ticket_versions))) / 3.6e9)) AS BIGINT) AS hours
+  FROM ({CURRENT}) WHERE resolved_at IS NOT NULL OR NOT coalesce(status IN ('solved', 'closed'), false)
+), n AS (
+  SELECT priority, hours, count(*) AS n, count(*) FILTER (done) AS resolved FROM t GROUP BY ALL
+), r AS (
+  SELECT priority, hours, resolved, CAST(sum(n) OVER (PARTITION BY priority ORDER BY hours DESC) AS BIGINT) AS at_risk FROM n
+)
+SELECT priority, hours, at_risk, resolved,
+  product(1 - resolved / at_risk) OVER (PARTITION BY priority ORDER BY hours) AS unresolved_share
+FROM r WHERE resolved > 0
+"""
+
+SESSIONS = f"""
+WITH c AS (
+  SELECT customer_id, ticket_id, CAST(c.created_at AS TIMESTAMP) AS written
+  FROM (SELECT DISTINCT comment_id, ticket_id, created_at FROM ticket_comments WHERE author_type = 'customer') c
+    JOIN ({CURRENT}) t USING (ticket_id) WHERE customer_id IS NOT NULL
+), g AS (
+  SELECT *, coalesce(written - lag(written) OVER (PARTITION BY customer_id ORDER BY written) > INTERVAL 24 HOUR, true) AS opens FROM c
+), s AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY written, opens DESC, ticket_id
+    ROWS UNBOUNDED PRECEDING) AS session FROM g
+)
+SELECT customer_id, min(written) AS started_at, max(written) AS ended_at, count(*) AS contacts, count(DISTINCT ticket_id) AS tickets
+FROM s GROUP BY customer_id, session
+"""
+
+REACH = f"""
+WITH f AS (
+  SELECT assigned_team AS team, channel, strftime(ticket_date, '%Y-%m') AS month, customer_id, sla_breached
+  FROM ({FCT_TICKETS_SQL})
+), c AS (
+  SELECT CASE GROUPING(team, channel, month) WHEN 0 THEN 'team+channel+month' WHEN 1 THEN 'team+channel'
+      WHEN 2 THEN 'team+month' WHEN 4 THEN 'channel+month' WHEN 3 THEN 'team' WHEN 5 THEN 'channel' WHEN 6 THEN 'month'
+      ELSE 'all' END AS level, team, channel, month,
+    count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) FILTER (sla_breached) AS breached_customers
+  FROM f GROUP BY CUBE (team, channel, month)
+)
+SELECT *, CASE WHEN customers > 0 THEN floor(100.0::DOUBLE * breached_customers / customers * 10 + 0.5 + 1e-9) / 10 END
+  AS breached_share FROM c
+"""
+
+QUEUE = f"""
+SELECT agent_id, priority, count(*) FILTER (status = 'open') AS open_tickets,
+  count(*) FILTER (status = 'pending') AS pending_tickets, count(*) FILTER (first_response_at IS NULL) AS unanswered,
+  min(created_at) AS oldest_created_at
+FROM ({CURRENT}) WHERE status IN ('open', 'pending') GROUP BY ALL
+"""
+
+ALERTS = f"""
+SELECT ticket_id, agent_id, priority, due_at, first_response_at IS NOT NULL AS answered
+FROM (
+  SELECT *, created_at + INTERVAL 1 HOUR *
+    CASE priority WHEN 'low' THEN 48 WHEN 'normal' THEN 24 WHEN 'high' THEN 8 WHEN 'urgent' THEN 2 END AS due_at
+  FROM ({CURRENT})
+)
+WHERE due_at < (SELECT max(CAST(changed_at AS TIMESTAMP)) FROM ticket_versions)
+  AND (first_response_at IS NULL OR first_response_at > due_at)
+"""
+
 ORACLES = {
     "ticket_current_state": CURRENT,
     "first_response_distribution": FIRST_RESPONSE,
     "agent_backlog": BACKLOG,
     "first_contact_resolution": FIRST_CONTACT,
+    "ticket_state_hours": STATE_HOURS,
+    "ticket_lifecycle": LIFECYCLE,
+    "response_working_hours": WORKING_HOURS,
+    "resolution_time_curve": CURVE,
+    "customer_contact_sessions": SESSIONS,
+    "breach_reach_cube": REACH,
+    "stream_open_queue": QUEUE,
+    "stream_sla_alerts": ALERTS,
 }

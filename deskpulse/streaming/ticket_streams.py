@@ -32,12 +32,12 @@ from deskpulse.functions.rules import PRIORITY_ORDER
 from deskpulse.operators import marts, staging
 from deskpulse.operators.marts import AGENT_WEEK_KEYS
 from deskpulse.operators.reports import ordered_values
-from deskpulse.sources.schemas import RAW_SCHEMAS
+from deskpulse.sources.io import schema_of
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the export files at ``path`` (folder or glob) under ``table``'s declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

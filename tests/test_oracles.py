@@ -13,12 +13,14 @@ from oracle_compare import compare, duckdb_result, type_mismatches
 JOBS = {
     **{name: getattr(mart_jobs, name) for name in marts_sql.ORACLES if hasattr(mart_jobs, name)},
     **{name: getattr(ml_jobs, name) for name in ml_sql.ORACLES if hasattr(ml_jobs, name)},
-    **{name: getattr(versions, name) for name in versions_sql.ORACLES},
+    **{name: getattr(versions, name) for name in versions_sql.ORACLES if hasattr(versions, name)},
     "build_support_marts": runs.nightly_build,
     "stream_sla_by_priority": runs.sla_by_priority_stream,
     "stream_agent_weekly_performance": runs.agent_weekly_performance_stream,
     "stream_first_customer_comment": runs.first_customer_comment_stream,
     "ingest_ticket_comments": runs.comment_ingest,
+    "stream_open_queue": runs.open_queue_stream,
+    "stream_sla_alerts": runs.sla_alert_stream,
 }
 SQL = {**marts_sql.ORACLES, **ml_sql.ORACLES, **versions_sql.ORACLES}
 
