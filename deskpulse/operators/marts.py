@@ -95,13 +95,14 @@ def current_agents(dim: DataFrame) -> DataFrame:
     )
 
 
-def fct_tickets(tickets: DataFrame, dim: DataFrame, customers: DataFrame) -> DataFrame:
+def fct_tickets(tickets: DataFrame, dim: DataFrame, customers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every staged ticket with its agent's current team, customer context,
     calendar labels and SLA measures.
 
     Left joins keep every ticket; an agent with two current periods (or a
     customer exported twice) pairs the ticket with each.  ``ticket_week``
-    is the Monday-based ``YYYY-WW`` label.
+    is the Monday-based ``YYYY-WW`` label.  ``carry`` names further ticket
+    columns to keep at the end.
     """
     cust = customers.select(
         "customer_id",
@@ -123,6 +124,7 @@ def fct_tickets(tickets: DataFrame, dim: DataFrame, customers: DataFrame) -> Dat
         is_resolved("status").alias("is_resolved"),
         sla_performance("sla_breached", "first_response_hours", "sla_target_hours").alias("sla_performance"),
         sla_usage_pct("first_response_hours", "sla_target_hours").alias("sla_usage_pct"),
+        *carry,
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.rules import TEAMS
@@ -91,6 +91,20 @@ SCORE_MART_CHECKS = [
                 accepted={"escalation_risk_tier": RISK_TIERS}),
 ]
 
+
+
+def row_failures(declared: list[TableChecks]) -> Column:
+    """The row checks among ``declared`` that a row fails, as an array of ``column check``.
+
+    Only ``not_null`` and ``accepted_values`` are checks of a row by itself.
+    """
+    failures = {}
+    for checks in declared:
+        failures |= {f"{c} not_null": F.col(c).isNull() for c in checks.not_null}
+        failures |= {f"{c} accepted_values": ~F.col(c).isin(values) for c, values in checks.accepted.items()}
+    return F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in failures.items()]))
+
+
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` that occur in more than one row, with their row counts."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows")).where(

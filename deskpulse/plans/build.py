@@ -60,16 +60,24 @@ def build_support_marts(spark: SparkSession, raw_root: str, out_root: str, as_of
         quality.run_checks(stg, quality.STAGING_CHECKS),
         quality.run_checks(built, quality.MART_CHECKS),
     )
-    checks_path = f"{out}/quality/build_checks"
-    write_table(checks, checks_path)
-    failed = spark.read.parquet(checks_path).where(F.col("status") == "fail").collect()
-    for r in failed:
+    report_checks(checks, f"{out}/quality/build_checks")
+
+    objects = {**stg, **built}
+    return object_counts({name: objects[name] for name in BUILT_OBJECTS})
+
+
+def report_checks(checks: DataFrame, path: str) -> None:
+    """Store check results at ``path`` and log those that failed."""
+    write_table(checks, path)
+    for r in checks.sparkSession.read.parquet(path).where(F.col("status") == "fail").collect():
         log.warning("check failed: %s %s.%s %s (%d)", r["layer"], r["table_name"], r["column_name"],
                     r["check_name"], r["failures"])
 
-    objects = {**stg, **built}
-    counts = [objects[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n in BUILT_OBJECTS]
+
+def object_counts(objects: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each object."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in objects.items()]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -101,6 +101,11 @@ fct_tickets as ({_FCT_TICKETS_BODY})
 
 FCT_TICKETS_SQL = f"with {_MARTS} select * from fct_tickets"
 
+
+def fct_tickets_of(tickets_sql: str) -> str:
+    """The ticket fact over other staged tickets than the exported ones."""
+    return FCT_TICKETS_SQL.replace(STG_TICKETS_SQL, tickets_sql)
+
 _PERF_BODY = f"""
 select md5(concat(coalesce(agent_id, '_dbt_utils_surrogate_key_null_'), '-',
                   coalesce(ticket_week, '_dbt_utils_surrogate_key_null_'))) as performance_key,

@@ -10,10 +10,11 @@ checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse import __version__
 from deskpulse.operators.reuse import materialize
-from deskpulse.plans import build
+from deskpulse.plans import build, clean, ticket_mart, versions
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
 from deskpulse.streaming import ticket_changes, ticket_streams
@@ -29,6 +30,25 @@ def nightly_build(spark: SparkSession, root: str) -> DataFrame:
     return build.build_support_marts(spark, root, job_folder(spark, "support_marts", root))
 
 
+def clean_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild staging tables and marts from good rows only; row and quarantine counts per table."""
+    t = SupportTables(spark, root)
+    staged = {name: getattr(t, name) for name in ("stg_agents", "stg_agent_team_history", "stg_customers", "stg_ticket_comments")}
+    staged["stg_tickets"] = clean.staged_tickets(versions.ticket_current_state(spark, root))
+    return clean.build_clean_marts(spark, staged, job_folder(spark, "clean_marts", root))
+
+
+def ticket_mart_update(spark: SparkSession, root: str, since: str = "2025-12-01") -> DataFrame:
+    """Store the ticket fact as of ``since``, update it with all later changes, and sum it up by month."""
+    t = SupportTables(spark, root)
+    log = versions.staged_versions(spark, root)
+    later = F.col("changed_at") >= F.lit(since).cast("timestamp_ntz")
+    path = job_folder(spark, "ticket_mart", root)
+    ticket_mart.build_ticket_mart(log.where(~later), t.dim_agents, t.stg_customers, path)
+    ticket_mart.update_ticket_mart(spark, log.where(later), t.dim_agents, t.stg_customers, path)
+    return ticket_mart.month_summary(ticket_mart.read_ticket_mart(spark, path), log.where(later))
+
+
 SLA_REPORT_COLUMNS = [
     "priority", "channel", "assigned_team", "ticket_date", "sla_target_hours", "sla_performance", "sla_breached",
     "first_response_hours", "resolution_hours", "csat_score",

@@ -10,7 +10,8 @@ from deskpulse.plans.context import SupportTables
 from deskpulse.sources.io import read_source
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame:
+def staged_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The change log with typed times."""
     return read_source(spark, root, "ticket_versions").selectExpr(
         "version_id", "CAST(changed_at AS TIMESTAMP_NTZ) AS changed_at", *staging.STG_TICKETS_EXPRS
     )
@@ -18,11 +19,11 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_current_state(spark: SparkSession, root: str) -> DataFrame:
     """The newest exported version of each ticket, so that every ticket counts once."""
-    return versions.ticket_current_state(_versions(spark, root))
+    return versions.ticket_current_state(staged_versions(spark, root))
 
 
 def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    return versions.ticket_current_state(_versions(spark, root), list(columns))
+    return versions.ticket_current_state(staged_versions(spark, root), list(columns))
 
 
 def first_response_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +50,12 @@ def first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_state_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours that tickets spend in each status, per priority and month."""
-    return waiting.ticket_state_hours(_versions(spark, root))
+    return waiting.ticket_state_hours(staged_versions(spark, root))
 
 
 def ticket_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """How long each ticket waited open and pending, and how often it was reopened or handed over."""
-    return waiting.ticket_lifecycle(_versions(spark, root))
+    return waiting.ticket_lifecycle(staged_versions(spark, root))
 
 
 def response_working_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,7 @@ def response_working_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def resolution_time_curve(spark: SparkSession, root: str) -> DataFrame:
     """Share of tickets still unresolved after each hour, per priority."""
-    end = _versions(spark, root).agg(F.max("changed_at")).first()[0]
+    end = staged_versions(spark, root).agg(F.max("changed_at")).first()[0]
     tickets = _current(spark, root, "priority", "status", "created_at", "resolved_at")
     return waiting.resolution_time_curve(tickets, F.lit(end).cast("timestamp_ntz"))
 

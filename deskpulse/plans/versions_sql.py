@@ -1,6 +1,13 @@
 """Reference SQL (DuckDB) for the jobs over the change log of tickets, stated as plainly as possible."""
 
-from deskpulse.plans.marts_sql import FCT_TICKETS_SQL
+from deskpulse.plans.marts_sql import (
+    FCT_TICKETS_SQL,
+    STG_AGENT_TEAM_HISTORY_SQL,
+    STG_AGENTS_SQL,
+    STG_CUSTOMERS_SQL,
+    STG_TICKET_COMMENTS_SQL,
+    fct_tickets_of,
+)
 
 CURRENT = """
 SELECT version_id, CAST(changed_at AS TIMESTAMP) AS changed_at, ticket_id, customer_id, agent_id, subject, category,
@@ -157,6 +164,53 @@ WHERE due_at < (SELECT max(CAST(changed_at AS TIMESTAMP)) FROM ticket_versions)
   AND (first_response_at IS NULL OR first_response_at > due_at)
 """
 
+TICKET_MART = f"""
+WITH f AS (
+  SELECT *, strftime(created_at, '%Y-%m') AS month
+  FROM ({fct_tickets_of(f"SELECT * EXCLUDE (version_id, changed_at) FROM ({CURRENT})")})
+)
+SELECT month, count(DISTINCT ticket_id) AS tickets, count(*) AS mart_rows,
+  count(*) FILTER (is_resolved) AS resolved_rows,
+  count(DISTINCT ticket_id) FILTER (ticket_id IN (
+    SELECT ticket_id FROM ticket_versions WHERE CAST(changed_at AS TIMESTAMP) >= TIMESTAMP '2025-12-01')) AS changed_tickets
+FROM f GROUP BY ALL
+"""
+
+# Kept rows by table; every mart has a row for each of a known set of them.
+CLEAN_MARTS = f"""
+WITH a AS (
+  SELECT *, agent_id IS NOT NULL AND coalesce(agent_level IN ('junior', 'mid', 'senior'), true)
+    AND coalesce(team IN ('billing', 'technical', 'general', 'escalations'), true) AS good
+  FROM (SELECT DISTINCT * FROM ({STG_AGENTS_SQL}))
+), h AS (
+  SELECT *, history_id IS NOT NULL AND agent_id IS NOT NULL
+    AND coalesce(team IN ('billing', 'technical', 'general', 'escalations'), true) AS good
+  FROM (SELECT DISTINCT * FROM ({STG_AGENT_TEAM_HISTORY_SQL}))
+), c AS (
+  SELECT *, customer_id IS NOT NULL AND coalesce(plan IN ('free', 'starter', 'pro', 'enterprise'), true) AS good
+  FROM (SELECT DISTINCT * FROM ({STG_CUSTOMERS_SQL}))
+), t AS (
+  SELECT *, ticket_id IS NOT NULL AND customer_id IS NOT NULL AND agent_id IS NOT NULL
+    AND coalesce(priority IN ('low', 'normal', 'high', 'urgent'), true)
+    AND coalesce(status IN ('open', 'pending', 'solved', 'closed'), true) AS good
+  FROM ({CURRENT})
+), m AS (
+  SELECT *, comment_id IS NOT NULL AND ticket_id IS NOT NULL AND coalesce(author_type IN ('agent', 'customer'), true) AS good
+  FROM (SELECT DISTINCT * FROM ({STG_TICKET_COMMENTS_SQL}))
+), weeks AS (
+  SELECT DISTINCT agent_id, strftime(created_at, '%Y-%W') FROM t WHERE good AND status IN ('solved', 'closed')
+)
+SELECT 'stg_agents' AS table_name, count(*) FILTER (good) AS row_count, count(*) FILTER (NOT good) AS quarantined FROM a
+UNION ALL SELECT 'stg_agent_team_history', count(*) FILTER (good), count(*) FILTER (NOT good) FROM h
+UNION ALL SELECT 'stg_customers', count(*) FILTER (good), count(*) FILTER (NOT good) FROM c
+UNION ALL SELECT 'stg_tickets', count(*) FILTER (good), count(*) FILTER (NOT good) FROM t
+UNION ALL SELECT 'stg_ticket_comments', count(*) FILTER (good), count(*) FILTER (NOT good) FROM m
+UNION ALL SELECT 'dim_agents', count(*), 0 FROM a JOIN h USING (agent_id) WHERE a.good AND h.good
+UNION ALL SELECT 'fct_tickets', count(*), 0 FROM t WHERE good
+UNION ALL SELECT 'fct_agent_performance', count(*), 0 FROM weeks
+UNION ALL SELECT 'fct_customer_health', count(*), 0 FROM c WHERE good
+"""
+
 ORACLES = {
     "ticket_current_state": CURRENT,
     "first_response_distribution": FIRST_RESPONSE,
@@ -168,6 +222,8 @@ ORACLES = {
     "resolution_time_curve": CURVE,
     "customer_contact_sessions": SESSIONS,
     "breach_reach_cube": REACH,
+    "build_clean_marts": CLEAN_MARTS,
+    "update_ticket_mart": TICKET_MART,
     "stream_open_queue": QUEUE,
     "stream_sla_alerts": ALERTS,
 }

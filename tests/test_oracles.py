@@ -19,6 +19,8 @@ JOBS = {
     "stream_agent_weekly_performance": runs.agent_weekly_performance_stream,
     "stream_first_customer_comment": runs.first_customer_comment_stream,
     "ingest_ticket_comments": runs.comment_ingest,
+    "build_clean_marts": runs.clean_build,
+    "update_ticket_mart": runs.ticket_mart_update,
     "stream_open_queue": runs.open_queue_stream,
     "stream_sla_alerts": runs.sla_alert_stream,
 }
