@@ -162,6 +162,23 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def roc_auc_by(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """Area under the ROC curve of each value of ``group``, NULL where either class is missing.
+
+    All groups share one running total of negatives; what lies before a
+    group's first score is taken off again.
+    """
+    counts = df.where(F.col(score).isNotNull()).groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(label).cast("boolean")).alias("pos"), F.count_if(~F.col(label).cast("boolean")).alias("neg")
+    )
+    below = F.col("cum_neg") - F.col("neg")
+    sums = running_totals(counts, [group, "threshold"], ["neg"]).groupBy(group).agg(
+        F.sum("pos").cast("double").alias("p"), F.sum("neg").cast("double").alias("n"), F.min(below).alias("before"),
+        F.sum(F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("wins"),
+    )
+    return sums.select(group, F.try_divide(F.col("wins") - F.col("before") * F.col("p"), F.col("p") * F.col("n")).alias("roc_auc"))
+
+
 def risk_tiers(scores: DataFrame, probability: str = "escalation_probability") -> DataFrame:
     """Escalation risk tier of each score row from its (rounded) probability."""
     return scores.select("ticket_id", probability, risk_tier(probability).alias("escalation_risk_tier"))

@@ -60,14 +60,15 @@ def first_customer_comment(comments: DataFrame) -> DataFrame:
     )
 
 
-def training_set(tickets: DataFrame, first_comments: DataFrame) -> DataFrame:
+def training_set(tickets: DataFrame, first_comments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Ticket attributes and labels with the first customer comment.
 
     Tickets whose first customer comment has no body are dropped (an empty
-    body is kept); repeated ticket-fact rows stay repeated.
+    body is kept); repeated ticket-fact rows stay repeated.  ``carry`` names
+    further ticket columns to keep.
     """
     fc = first_comments.where(F.col("first_comment").isNotNull()).select("ticket_id", "first_comment")
-    return tickets.join(fc, "ticket_id", "inner").select(*TRAINING_COLUMNS)
+    return tickets.join(fc, "ticket_id", "inner").select(*TRAINING_COLUMNS, *carry)
 
 
 def split_hash(key, seed: int) -> F.Column:

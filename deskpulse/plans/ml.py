@@ -16,11 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import evaluation, features, marts, models
+from deskpulse.functions.core import month_label
+from deskpulse.operators import evaluation, features, marts, models, quality
 from deskpulse.operators.reuse import materialize
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
-from deskpulse.sources.io import read_source, write_table
+from deskpulse.sources.io import publish_table, read_source, write_table
 from deskpulse.sources.schemas import TICKET_ML_SCORES
 
 
@@ -93,7 +94,7 @@ def escalation_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """80/20 split of the model dataset stratified on escalation."""
-    return features.stratified_split(training_set(spark, root), "is_escalated")
+    return features.stratified_split(materialize(training_set(spark, root)), "is_escalated")
 
 
 def category_tfidf(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +113,7 @@ def escalation_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes of the structured escalation features and the 0/1 label."""
-    return features.encode_labels(training_set(spark, root))
+    return features.encode_labels(materialize(training_set(spark, root)))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -222,28 +223,81 @@ def ticket_ml_job(spark: SparkSession, root: str, folder: str | None = None) ->
     return spark.read.parquet(metrics_path)
 
 
-def rebuild_ticket_scores(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Rebuild the ticket score mart from the scores table written in ``folder``."""
+def rebuild_ticket_scores(spark: SparkSession, root: str, folder: str, layer: str = "marts") -> DataFrame:
+    """Publish the ticket score mart as ``<layer>.fct_ticket_scores`` from the scores table written in ``folder``."""
     scores = spark.read.schema(TICKET_ML_SCORES).parquet(f"{folder}/ticket_ml_scores")
     mart = marts.fct_ticket_scores(scores, SupportTables(spark, root).fct_tickets)
-    write_table(mart, f"{folder}/fct_ticket_scores")
-    return spark.read.parquet(f"{folder}/fct_ticket_scores")
+    return publish_table(spark, mart, layer, "fct_ticket_scores", f"{folder}/fct_ticket_scores")
 
 
-def batch_score_tickets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Score the current tickets with the models saved by ``ticket_ml_job`` and rebuild the score mart.
+def saved_models(spark: SparkSession, root: str, folder: str | None = None) -> tuple[models.CategoryModel, models.EscalationModel]:
+    """The models that ``ticket_ml_job`` saved for this export folder; it runs first if it never has."""
+    folder = folder or job_folder(spark, "ticket_ml", root)
+    if not models.models_saved(spark, f"{folder}/models"):
+        ticket_ml_job(spark, root, folder)
+    return models.load_models(spark, f"{folder}/models")
 
-    The models are loaded, never refitted; without saved models the job fails.
-    """
+
+def batch_score_tickets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Score the current tickets with the saved models and publish the score mart anew; nothing is refitted."""
     folder = folder or job_folder(spark, "ticket_ml", root)
-    cat, esc = models.load_models(spark, f"{folder}/models")
-    rows = training_set(spark, root)
-    scores = models.score_tickets(rows, cat, esc, _run_instant())
+    scores = models.score_tickets(training_set(spark, root), *saved_models(spark, root, folder), _run_instant())
     write_table(scores, f"{folder}/ticket_ml_scores", TICKET_ML_SCORES)
     return rebuild_ticket_scores(spark, root, folder)
 
 
-def train_and_batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """Run ``ticket_ml_job``, then score the current tickets in a batch with the models it saved."""
-    ticket_ml_job(spark, root)
-    return batch_score_tickets(spark, root)
+def publish_ticket_scores(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Score the current tickets, publish the score mart and run its declared checks on the published table.
+
+    A failed check is reported; the table stays published.
+    """
+    return quality.run_checks({"fct_ticket_scores": batch_score_tickets(spark, root, folder)}, quality.SCORE_MART_CHECKS)
+
+
+def evaluate_ticket_models(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Classification reports of both saved models on the rows held out from their training.
+
+    Confusion matrices, the escalation model's ROC curve and its area are
+    written to ``evaluation`` beside the models.
+    """
+    folder = folder or job_folder(spark, "ticket_ml", root)
+    cat, esc = saved_models(spark, root, folder)
+    data = ModelData(spark, root)
+    category = materialize(models.category_predictions(cat, data.part(data.category_split, "test")))
+    escalation = materialize(models.escalation_predictions(esc, data.part(data.escalation_split, "test")))
+    as_text = escalation.select(F.col("label").cast("string").alias("actual"), F.col("prediction").cast("string").alias("predicted"))
+    written = {
+        "category_confusion_matrix": evaluation.confusion_matrix(category, "actual", "predicted"),
+        "escalation_confusion_matrix": evaluation.confusion_matrix(escalation, "label", "prediction", classes=[0, 1]),
+        "roc_curve": evaluation.roc_curve(escalation, "label", "probability"),
+        "roc_auc": evaluation.roc_auc(escalation, "label", "probability"),
+    }
+    for name, table in written.items():
+        write_table(table, f"{folder}/evaluation/{name}")
+    reports = {
+        "category": evaluation.classification_report(category, "actual", "predicted"),
+        "escalation": evaluation.classification_report(as_text, "actual", "predicted", classes=["0", "1"]),
+    }
+    return reduce(DataFrame.unionByName, [r.select(F.lit(model).alias("model"), "*") for model, r in reports.items()])
+
+
+def backtest_escalation_model(spark: SparkSession, root: str, until: str = "2025-01-01") -> DataFrame:
+    """How the escalation model would have done: fitted on tickets created before ``until``, measured on each later month.
+
+    Vocabulary, term weights, codes, class weight and stopping all come from
+    the earlier tickets.
+    """
+    data = ModelData(spark, root)
+    rows = materialize(features.training_set(data.tables.fct_tickets, data.first_comments, carry=("created_at",)))
+    before = F.col("created_at") < F.lit(until).cast("timestamp_ntz")
+    past, later = rows.where(before), rows.where(~before)
+    model = models.train_escalation_model(past, past, seed=data.seed)
+    scored = materialize(models.escalation_predictions(model, later, carry=("created_at",)).withColumn("month", month_label("created_at")))
+    hit = F.when(F.col("label") == 1, F.col("prediction").cast("double"))
+    by_month = scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("escalated"), F.avg("probability").alias("mean_probability"),
+        F.avg(hit).alias("recall"),
+    )
+    return by_month.join(evaluation.roc_auc_by(scored, "month", "label", "probability"), "month", "left").select(
+        "month", "rows", "escalated", "mean_probability", "roc_auc", "recall"
+    )

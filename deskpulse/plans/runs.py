@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import __version__
 from deskpulse.operators.reuse import materialize
-from deskpulse.plans import build, clean, ticket_mart, versions
+from deskpulse.plans import build, clean, report_tables as report_build, ticket_mart, versions
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.workspace import job_folder
 from deskpulse.streaming import ticket_changes, ticket_streams
@@ -38,6 +38,13 @@ def clean_build(spark: SparkSession, root: str) -> DataFrame:
     return clean.build_clean_marts(spark, staged, job_folder(spark, "clean_marts", root))
 
 
+def report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the ticket and agent-week marts, then refresh every report table from them; row counts per report."""
+    folder = job_folder(spark, "report_tables", root)
+    report_build.store_marts(SupportTables(spark, root), folder)
+    return report_build.refresh_reports(spark, folder)
+
+
 def ticket_mart_update(spark: SparkSession, root: str, since: str = "2025-12-01") -> DataFrame:
     """Store the ticket fact as of ``since``, update it with all later changes, and sum it up by month."""
     t = SupportTables(spark, root)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators.marts import FCT_TICKETS_COLUMNS
-from deskpulse.plans import clean, runs, ticket_mart
+from deskpulse.plans import clean, marts as mart_jobs, runs, ticket_mart
 from deskpulse.plans.context import SupportTables
 from deskpulse.plans.versions import staged_versions
 from deskpulse.plans.workspace import job_folder
@@ -83,3 +83,13 @@ def test_updated_mart_equals_a_full_build_and_keeps_other_months(spark, odd, scr
     back = moved(datetime(2023, 6, 5), datetime(2032, 1, 1), 2 * 10**9)
     ticket_mart.update_ticket_mart(spark, back, t.dim_agents, t.stg_customers, path)
     assert ticket_mart.read_ticket_mart(spark, path).where("created_month = '2031-01'").count() == 0
+
+
+def test_reports_come_from_the_stored_marts(spark, odd):
+    counts = {r["report_name"]: r["row_count"] for r in runs.report_tables(spark, odd).collect()}
+    assert len(counts) == 19 and counts["sla_by_priority"] == 4 and counts["key_findings"] == 1
+    folder = job_folder(spark, "report_tables", odd)
+    for name, count in counts.items():
+        expected = getattr(mart_jobs, name)(spark, odd)
+        stored = spark.read.parquet(f"{folder}/reports/{name}")
+        assert stored.columns == expected.columns and stored.count() == count == expected.count(), name

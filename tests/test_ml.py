@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import evaluation, features, models
+from deskpulse.plans import ml
 from deskpulse.plans.ml import ModelData
 
 
@@ -129,3 +130,33 @@ def test_first_trees_equal_a_shorter_fit(spark, scratch):
     chances = lambda model: [r[0] for r in model.transform(rows).select("probability").collect()]
     assert cut.getNumTrees == 3 and chances(cut) == chances(fit(3))
     rows.unpersist()
+
+
+def test_saved_models_score_and_publish_without_training(spark, fitted, sf01, scratch, monkeypatch):
+    _, cat, esc = fitted
+    assert not models.models_saved(spark, f"{scratch}/models")
+    models.save_models(f"{scratch}/models", cat, esc)
+    monkeypatch.setattr(ml, "ticket_ml_job", None)
+    checks = {(r["column_name"], r["check_name"]): r["failures"] for r in ml.publish_ticket_scores(spark, sf01, scratch).collect()}
+    published = spark.table("marts.fct_ticket_scores")
+    repeated = published.groupBy("ticket_id").count().where("count > 1").count()
+    assert checks == {
+        ("ticket_id", "unique"): repeated, ("ticket_id", "not_null"): 0, ("predicted_category", "not_null"): 0,
+        ("escalation_risk_tier", "accepted_values"): 0,
+    }
+    report = {(r["model"], r["label"]): r for r in ml.evaluate_ticket_models(spark, sf01, scratch).collect()}
+    assert report["category", "accuracy"]["f1_score"] >= 0.9 and report["escalation", "1"]["recall"] >= 0.7
+    written = spark.read.parquet(f"{scratch}/evaluation/escalation_confusion_matrix")
+    assert written.agg(F.sum("rows")).first()[0] == report["escalation", "accuracy"]["support"]
+
+
+def test_urgency_and_breaches_matter_more_than_the_channel(spark, fitted):
+    importance = {r["feature"]: r["importance"] for r in models.feature_importance(spark, fitted[2]).collect()}
+    assert min(importance["priority"], importance["sla_breached"]) > importance["channel"]
+
+
+def test_area_under_the_curve_by_group(spark):
+    rows = [("a", 1, 0.9), ("a", 0, 0.1), ("a", 1, 0.1), ("b", 0, 0.5), ("c", 1, 0.2), ("c", 0, 0.3), ("c", 1, None)]
+    df = spark.createDataFrame(rows, "g string, label long, score double")
+    found = {r["g"]: r["roc_auc"] for r in evaluation.roc_auc_by(df, "g", "label", "score").collect()}
+    assert found == {"a": 0.75, "b": None, "c": 0.0}
