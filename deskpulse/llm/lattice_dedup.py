@@ -26,8 +26,9 @@ from deskpulse.operators.reuse import materialize
 TABLES = 8
 PARTS = 2  # lattice points that make a cell
 PROBES = 1  # neighbouring cells per table
-# Size of a direction in units of the lattice: near vectors are well inside a cell, others far apart.
-SCALE = 5.0
+# Spread of a projected coordinate in units of the lattice, whatever the length of the vectors: near ones are well
+# inside a cell, others far apart.
+SPREAD = 0.625
 BLOCK = 512  # vectors of a cell compared at a time
 
 
@@ -58,9 +59,9 @@ def nearest_points(vectors: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], best[0], best[1])
 
 
-def _keys(points: np.ndarray, table: int) -> np.ndarray:
-    """A number for the points of each row."""
-    key = np.full(len(points), table, np.uint64)
+def _keys(points: np.ndarray, name: int) -> np.ndarray:
+    """A number for the points of each row; equal points under another ``name`` get another one."""
+    key = np.full(len(points), name, np.uint64)
     for column in (2 * points).astype(np.int64).reshape(len(points), -1).T:
         key = mix(key + column.view(np.uint64))
     return key
@@ -71,16 +72,18 @@ def cells(directions: np.ndarray) -> np.ndarray:
     rng = np.random.default_rng(directions.shape[1])
     out = []
     for table in range(TABLES):
-        plane = rng.normal(size=(directions.shape[1], 8 * PARTS)) * SCALE / directions.shape[1] ** 0.5
+        plane = rng.normal(size=(directions.shape[1], 8 * PARTS)) * SPREAD
         spots = (directions @ plane).reshape(-1, 8)
         points = nearest_points(spots)
         gain = ((spots - points) @ _roots().T).reshape(len(directions), -1)
         points = points.reshape(len(directions), PARTS, 8)
-        out.append(_keys(points, table))
+        # Vectors of different lengths never share a cell.
+        name = directions.shape[1] * TABLES + table
+        out.append(_keys(points, name))
         for probe in np.argsort(-gain, axis=1)[:, :PROBES].T:
             moved = points.copy()
             moved[np.arange(len(points)), probe // 240] += _roots()[probe % 240]
-            out.append(_keys(moved, table))
+            out.append(_keys(moved, name))
     return np.stack(out, axis=1).view(np.int64)
 
 

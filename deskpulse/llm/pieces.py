@@ -21,13 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from deskpulse.llm.words import mix
-
-# Distinct pieces whose encoding a worker remembers; it starts over beyond that.
-REMEMBERED = 1_000_000
+# Distinct pieces whose encoding a worker remembers, and their bytes; it starts over beyond that.
+REMEMBERED, REMEMBERED_BYTES = 1_000_000, 64 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_BASE = 0x5851F42D4C957F2D  # odd, so that its powers have inverses modulo 2^64
 
 
 @cache
@@ -96,25 +93,6 @@ def cut(texts: pa.Array) -> Pieces:
     )
 
 
-def _hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each piece: its bytes as digits, by differences of one running sum."""
-    powers, inverses = _powers(1 << max(22, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    return mix((sums[bounds[1:]] - sums[bounds[:-1]]) * inverses[bounds[:-1]])
-
-
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse, modulo 2^64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        factors = np.full(n, base, np.uint64)
-        factors[0] = 1
-        out.append(np.cumprod(factors, dtype=np.uint64))
-    return out[0], out[1]
-
-
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``values[starts[i]:starts[i] + sizes[i]]`` end to end, and the bounds of each run there."""
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -125,7 +103,7 @@ class Memory:
     """Numbers that stand for pieces, made once for each distinct piece.
 
     ``make`` turns distinct pieces into their numbers end to end and how many
-    each has.  Pieces are told apart by a 64-bit hash.
+    each has.
     """
 
     def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype):
@@ -134,30 +112,27 @@ class Memory:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
+        self.known: dict[bytes, int] = {}
+        self.bytes = 0
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.values = np.zeros(0, self.dtype)
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the pieces of ``data`` end to end, and the bounds of each piece's numbers."""
-        if len(self.hashes) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.bytes > REMEMBERED_BYTES:
             self._forget()
-        distinct, first, which = np.unique(_hashes(data, bounds), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.hashes, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = at < len(self.hashes)
-        new[inside] = self.hashes[at[inside]] != distinct[inside]
-        if new.any():
-            raw, which_new = data.tobytes(), first[new]
-            spans = zip(bounds[which_new].tolist(), bounds[which_new + 1].tolist())
-            values, sizes = self.make([raw[a:b] for a, b in spans])
-            starts = len(self.values) + np.cumsum(sizes) - sizes
+        coded = binary_array(data, bounds).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [piece for piece in distinct if piece not in self.known]:
+            values, sizes = self.make(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.bytes += sum(map(len, new))
+            self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
             self.values = np.concatenate([self.values, values.astype(self.dtype)])
-            self.hashes = np.insert(self.hashes, at[new], distinct[new])
-            self.starts = np.insert(self.starts, at[new], starts)
-            self.sizes = np.insert(self.sizes, at[new], sizes)
-            at = np.searchsorted(self.hashes, distinct)
-        return gather(self.values, self.starts[at][which], self.sizes[at][which])
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        which = place[coded.indices.to_numpy(zero_copy_only=False)]
+        return gather(self.values, self.starts[which], self.sizes[which])
 
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -112,7 +112,7 @@ def text_stats(texts: pa.Array) -> Stats:
     bang = data == ord("!")
     shout = bang.copy()
     shout[1:] &= bang[:-1]
-    shout[:1] = False
+    shout[bounds[:-1][sizes > 0]] = False
     flags = {"words": opens & ~space, "shouts": shout} | {name: table[data] for name, table in _CLASSES.items()}
     by_line = {name: _sums(flag, bounds) for name, flag in flags.items()}
     by_text = {name: _sums(counts, line_starts) for name, counts in by_line.items()}

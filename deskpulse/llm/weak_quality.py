@@ -109,9 +109,12 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     stats = text_stats(texts)
     sizes = byte_lengths(texts)
     data = _SHAPES[np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8)]
+    # Bytes from each one to the end of its text; runs stop there.
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
     run = data.copy()
     for i in range(1, 4):
-        run[: len(run) - i] += data[i:] << np.uint64(8 * i)
+        at = np.flatnonzero(left > i)
+        run[at] += data[at + i] << np.uint64(8 * i)
     bad = np.array([b for _, _, b in LABELLERS.values()])
     steps = np.clip(_measures(stats) * 10 / bad, 0, 20).astype(np.uint64)
     names = steps + np.arange(len(LABELLERS), dtype=np.uint64) * np.uint64(32) + np.uint64(1 << 40)

@@ -172,6 +172,26 @@ def test_near_vectors_equal_brute_force(frame, monkeypatch, block):
     assert sorted(map(tuple, found)) == want
 
 
+def test_near_vectors_of_several_lengths(frame):
+    rng = np.random.default_rng(5)
+    rows, want = [], []
+    for size in (64, 768, 1536):
+        for center in rng.normal(size=(60, size)):
+            first = len(rows)
+            for _ in range(2):
+                rows.append((len(rows), (center + rng.normal(size=size) * 0.05).tolist(), 1))
+                want.append((len(want), 1, first, len(want) == first))
+    found = lattice_dedup.near_vectors(frame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found)) == want
+
+
+@pytest.mark.parametrize("size", [64, 768, 1536])
+def test_cells_stay_small_however_long_the_vectors(size):
+    vectors = np.random.default_rng(6).normal(size=(2000, size))
+    keys = lattice_dedup.cells(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    assert np.unique(keys, return_counts=True)[1].max() < 20
+
+
 def test_mix_meets_targets(frame):
     rnd = random.Random(10)
     rows = [(i, " ".join("w" * rnd.randint(0, 30)), rnd.choice(["a", "b", "é", None]), "x") for i in range(400)]

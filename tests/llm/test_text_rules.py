@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from deskpulse.llm import language_id, line_quality, secret_scan, weak_quality
+from deskpulse.llm import language_id, line_quality, secret_scan, text_stats, weak_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, secrets string, quality string"
@@ -101,8 +101,22 @@ def test_quality_learns_from_distinct_whole_texts(frame, monkeypatch):
     _, want, parts = weak_quality.hashed_features(pa.array([late]))
     want = np.bincount(want, parts, weak_quality.DIMENSIONS)
     found = [np.bincount(dims[rows == i], values[rows == i], weak_quality.DIMENSIONS) for i in range(len(texts))]
-    # The last three bytes are hashed together with the text that follows in the batch.
-    assert min(np.abs(f - want).max() for f in found) < 1e-3
+    assert min(np.abs(f - want).max() for f in found) < 1e-9
+
+
+def test_texts_count_alone_and_in_company_alike():
+    texts = ["", "a", "ok", "abc", "Sure!", "!We sell bread.", "four", None, "Yes!\n!No", "é", "!"]
+
+    def features(batch):
+        rows, dims, values = weak_quality.hashed_features(pa.array(batch, pa.string()))
+        return [sorted(zip(dims[rows == i].tolist(), values[rows == i].tolist())) for i in range(len(batch))]
+
+    def shouts(batch):
+        stats = text_stats.text_stats(pa.array(batch, pa.string()))
+        return stats.texts.shouts.tolist()
+
+    assert features(texts) == [features([t])[0] for t in texts]
+    assert shouts(texts) == [shouts([t])[0] for t in texts] == [0] * len(texts)
 
 
 def test_vote_estimates_recover_labellers():

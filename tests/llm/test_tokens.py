@@ -42,6 +42,19 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(ranks):
     assert vocabulary.decode(packed)[0].to_pylist() == [t.encode() for t in texts]
 
 
+def test_crafted_words_keep_their_own_tokens(ranks, tokenizers_dir):
+    # Made-up words that polynomial hashes modulo a power of two cannot tell apart.
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    data = open(ranks, "rb").read()
+    own = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=own, special_tokens={})
+    packed = bpe.Vocabulary(data).encode(pa.array(texts))[0].to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_encode_and_decode_tables(frame, ranks):
     docs = frame([(1, "two words", "x"), (2, None, None), (3, "", "y"), (3, "", "y")], DOCS)
     tokens = bpe.encode(docs, ranks)
