@@ -34,18 +34,25 @@ JOBS = {
         "first_customer_comment", "training_set", "category_mix", "escalation_mix", "stratified_split",
         "category_tfidf", "escalation_tfidf", "encode_labels", "assemble_features", "class_weights",
         "train_category_model", "train_escalation_model", "top_terms", "feature_importance", "score_tickets",
-        "save_and_reload_models", "ticket_ml_job", "batch_score_tickets",
+        "save_and_reload_models", "ticket_ml_job", "batch_score_tickets", "publish_ticket_scores",
+        "evaluate_ticket_models", "backtest_escalation_model",
     )},
     **{name: getattr(versions, name) for name in (
         "ticket_current_state", "first_response_distribution", "first_response_distribution_approx",
-        "agent_backlog", "first_contact_resolution",
+        "agent_backlog", "first_contact_resolution", "ticket_state_hours", "ticket_lifecycle",
+        "response_working_hours", "resolution_time_curve", "customer_contact_sessions", "breach_reach_cube",
     )},
     "build_support_marts": runs.nightly_build,
+    "build_clean_marts": runs.clean_build,
+    "build_report_tables": runs.report_tables,
+    "update_ticket_mart": runs.ticket_mart_update,
     "sla_analysis_report": runs.sla_report,
     "agent_performance_report": runs.agent_report,
     "stream_sla_by_priority": runs.sla_by_priority_stream,
     "stream_agent_weekly_performance": runs.agent_weekly_performance_stream,
     "stream_first_customer_comment": runs.first_customer_comment_stream,
+    "stream_open_queue": runs.open_queue_stream,
+    "stream_sla_alerts": runs.sla_alert_stream,
     "ingest_ticket_comments": runs.comment_ingest,
 }
 
