@@ -41,6 +41,7 @@ JOBS = {
         "ticket_current_state", "first_response_distribution", "first_response_distribution_approx",
         "agent_backlog", "first_contact_resolution", "ticket_state_hours", "ticket_lifecycle",
         "response_working_hours", "resolution_time_curve", "customer_contact_sessions", "breach_reach_cube",
+        "suggest_similar_tickets",
     )},
     "build_support_marts": runs.nightly_build,
     "build_clean_marts": runs.clean_build,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import contacts, staging, versions, waiting
+from deskpulse.operators import contacts, features, similar, staging, versions, waiting
 from deskpulse.plans.context import SupportTables
 from deskpulse.sources.io import read_source
 
@@ -79,3 +79,9 @@ def customer_contact_sessions(spark: SparkSession, root: str) -> DataFrame:
 def breach_reach_cube(spark: SparkSession, root: str) -> DataFrame:
     """Customers that SLA breaches reach, at every level of team, channel and month."""
     return contacts.breach_reach_cube(SupportTables(spark, root).fct_tickets)
+
+
+def suggest_similar_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """For every unresolved ticket the five resolved ones whose customers described the most similar problem."""
+    comments = features.first_customer_comment(read_source(spark, root, "ticket_comments"))
+    return similar.similar_tickets(_current(spark, root, "status", "resolved_at"), comments)

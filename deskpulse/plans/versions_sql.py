@@ -211,6 +211,23 @@ UNION ALL SELECT 'fct_agent_performance', count(*), 0 FROM weeks
 UNION ALL SELECT 'fct_customer_health', count(*), 0 FROM c WHERE good
 """
 
+SIMILAR = f"""
+WITH c AS (
+  SELECT ticket_id, body FROM ticket_comments WHERE author_type = 'customer'
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY CAST(created_at AS TIMESTAMP), comment_id) = 1
+), t AS (
+  SELECT ticket_id, status, resolved_at, list_distinct(regexp_extract_all(lower(body), '[\\p{{L}}\\p{{N}}]+')) AS words
+  FROM ({CURRENT}) JOIN c USING (ticket_id)
+), p AS (
+  SELECT a.ticket_id, b.ticket_id AS similar_ticket_id, b.resolved_at, len(list_intersect(a.words, b.words)) AS common,
+    common / (len(a.words) + len(b.words) - common) AS similarity
+  FROM t a JOIN t b ON a.status IN ('open', 'pending') AND b.status IN ('solved', 'closed')
+)
+SELECT ticket_id, row_number() OVER (PARTITION BY ticket_id
+  ORDER BY similarity DESC, resolved_at DESC NULLS LAST, similar_ticket_id) AS rank, similar_ticket_id, similarity
+FROM p WHERE common > 0 QUALIFY rank <= 5
+"""
+
 ORACLES = {
     "ticket_current_state": CURRENT,
     "first_response_distribution": FIRST_RESPONSE,
@@ -222,6 +239,7 @@ ORACLES = {
     "resolution_time_curve": CURVE,
     "customer_contact_sessions": SESSIONS,
     "breach_reach_cube": REACH,
+    "suggest_similar_tickets": SIMILAR,
     "build_clean_marts": CLEAN_MARTS,
     "update_ticket_mart": TICKET_MART,
     "stream_open_queue": QUEUE,
