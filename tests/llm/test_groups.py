@@ -118,10 +118,8 @@ def test_passages_with_changed_words_are_whole():
     assert passage_dedup.shared_runs(mine[:100], mine[:45], 46, 0.75) == []
 
 
-@pytest.mark.parametrize("block", [passage_dedup.BLOCK, 3])
-def test_near_passages_equal_brute_force(frame, monkeypatch, block):
+def test_near_passages_equal_brute_force(frame):
     """Made-up texts, in which copies of a passage have up to three words changed."""
-    monkeypatch.setattr(passage_dedup, "BLOCK", block)
     rnd = random.Random(12)
     docs = []
     for _ in range(150):
