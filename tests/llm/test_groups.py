@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -106,6 +107,19 @@ def test_a_document_that_only_shares_a_sentence_hides_no_copy(frame):
     assert {tuple(r) for r in found} == want
 
 
+def test_no_passages_in_empty_or_short_texts(frame):
+    for rows in ([], [(1, None, "s", ""), (2, "", "s", ""), (3, "a few words", "s", ""), (None, "a few words", "s", "")]):
+        assert passage_dedup.repeated_passages(frame(rows, DOCS)).count() == 0
+
+
+def test_entries_go_on_in_the_next_batch():
+    entries, ids = [1, 1, 2, 2, 2, 2, 3, 4, 4], [5, 6, 1, 3, 3, 8, 9, 9, 9]
+    for size in (1, 2, 3, 9):
+        batches = pa.table({"entry": entries, "id": ids}).to_batches(max_chunksize=size)
+        found = {tuple(r.values()) for b in passage_dedup._pairs(iter(batches)) for r in b.to_pylist()}
+        assert found == {(6, 5), (3, 1), (8, 1)}
+
+
 def test_passages_with_changed_words_are_whole():
     mine = np.arange(56, dtype=np.uint64)
     theirs = np.delete(mine, range(23, 33))  # six changed words in a row
