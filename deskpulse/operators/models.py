@@ -20,6 +20,7 @@ a persisted training frame.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -64,6 +65,19 @@ class EscalationModel:
     validation_loss: list[float] = field(default_factory=list)
 
 
+def _spread(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, ``n`` in number, dealt to tasks for a fit.
+
+    Stored text is small, so many rows lie in few partitions, and every pass
+    of a fit would leave most cores idle.  Their features are wide, so a
+    partition must not hold too many rows either.  The order is fixed, so that
+    equal rows give equal models.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(n / 4_000)), math.ceil(n / 50_000), 1)
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def train_category_model(train: DataFrame, text_col: str = "first_comment", label_col: str = "category",
                          max_features: int = 5000, min_df: int = 2, C: float = 1.0,
                          max_iter: int = 1000, tol: float = 1e-3) -> CategoryModel:
@@ -77,8 +91,8 @@ def train_category_model(train: DataFrame, text_col: str = "first_comment", labe
     featuriser, vocab = fit_tfidf(rows, text_col, max_features, min_df, output_col="cat_features", prefix="_cat_")
     labels = [r["v"] for r in rows.select(F.col(label_col).alias("v")).distinct().orderBy("v").collect()]
     indexer = StringIndexerModel.from_labels(labels, inputCol=label_col, outputCol="_cat_label")
-    featured = indexer.transform(featuriser.transform(rows)).select("cat_features", "_cat_label")
     n = rows.count()
+    featured = indexer.transform(featuriser.transform(_spread(rows, n))).select("cat_features", "_cat_label")
     featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(
         featuresCol="cat_features", labelCol="_cat_label", predictionCol="_cat_prediction",
@@ -132,7 +146,7 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
     assembler = VectorAssembler(inputCols=[*code_cols, "_esc_tfidf"], outputCol="esc_features", handleInvalid="keep")
     prep = PipelineModel(stages=[*encoders, *featuriser.stages, assembler])
     pos_weight = class_weights(train).select("pos_weight").first()["pos_weight"] or 1.0
-    featured = prep.transform(train).select(
+    featured = prep.transform(_spread(train, train.count())).select(
         "esc_features",
         F.when(F.col("is_escalated"), 1.0).otherwise(0.0).alias("_esc_label"),
         F.when(F.col("is_escalated"), F.lit(float(pos_weight))).otherwise(1.0).alias("_esc_weight"),

@@ -160,3 +160,25 @@ def test_area_under_the_curve_by_group(spark):
     df = spark.createDataFrame(rows, "g string, label long, score double")
     found = {r["g"]: r["roc_auc"] for r in evaluation.roc_auc_by(df, "g", "label", "score").collect()}
     assert found == {"a": 0.75, "b": None, "c": 0.0}
+
+
+@pytest.mark.parametrize("estimator, train", [
+    ("LogisticRegression", lambda rows: models.train_category_model(rows)),
+    ("GBTClassifier", lambda rows: models.train_escalation_model(rows, rows)),
+])
+def test_fits_use_more_than_one_task(spark, monkeypatch, estimator, train):
+    class Reached(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Reached(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(getattr(models, estimator), "fit", fit)
+    # Made-up tickets that all lie in one partition.
+    rows = spark.range(0, 9_000, 1, 1).selectExpr(
+        "string(id) AS ticket_id", "'low' AS priority", "'web' AS channel", "string(id % 2) AS category", "id % 3 = 0 AS sla_breached",
+        "id % 5 = 0 AS is_escalated", "'printer is on fire' AS first_comment",
+    )
+    with pytest.raises(Reached) as reached:
+        train(rows)
+    assert reached.value.args[0] >= min(3, spark.sparkContext.defaultParallelism)
