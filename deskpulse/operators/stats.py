@@ -60,7 +60,9 @@ def with_next(df: DataFrame, order_cols: list[str], value_cols: list[str], parti
     firsts = ranged.groupBy("_part").agg(F.min_by(values, F.struct(*order_cols)).alias("_first"))
     # One row per range partition: bounded by the partition count.
     edges = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_edge"))
-    local = ranged.withColumn("_next", F.lead(values).over(Window.partitionBy("_part").orderBy(*order_cols)))
+    # Sorted rows take far more memory than shuffled ones, so small ranges must not be put together in one task.
+    spread = ranged.repartition(n, "_part")
+    local = spread.withColumn("_next", F.lead(values).over(Window.partitionBy("_part").orderBy(*order_cols)))
     out = local.join(F.broadcast(edges), "_part")
     return out.select(*df.columns, F.coalesce("_next", "_edge").alias("next"))
 

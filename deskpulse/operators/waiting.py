@@ -51,9 +51,16 @@ def ticket_state_hours(versions: DataFrame) -> DataFrame:
     stop = F.least("until", F.add_months("first", 1).cast("timestamp_ntz"))
     parts = parts.withColumn("micros", _micros(start, stop)).where("micros > 0")
     groups = ["status", "priority", F.date_format("first", "yyyy-MM").alias("month")]
-    per_ticket = parts.groupBy(*groups, "ticket_id").agg(F.sum("micros").alias("micros"))
+    # A ticket that spent a whole month in one state is counted as it comes.  Others can return to a state within
+    # the month, so only their parts are grouped by ticket.
+    length = _micros(F.col("first").cast("timestamp_ntz"), F.add_months("first", 1).cast("timestamp_ntz"))
+    returns = F.when(F.col("ticket_id").isNotNull() & (F.col("micros") == length), F.lit(False)).otherwise(F.lit(True))
+    per_ticket = parts.groupBy(*groups, returns.alias("returns"), F.when(returns, F.col("ticket_id")).alias("ticket")).agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("micros").alias("micros")
+    )
     return per_ticket.groupBy("status", "priority", "month").agg(
-        F.count(F.lit(1)).alias("tickets"), (F.sum("micros") / F.lit(float(HOUR))).alias("hours")
+        F.sum(F.when(F.col("returns"), 1).otherwise(F.col("parts"))).alias("tickets"),
+        (F.sum("micros") / F.lit(float(HOUR))).alias("hours"),
     )
 
 

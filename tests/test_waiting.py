@@ -40,6 +40,22 @@ def test_state_hours_split_at_month_ends_and_run_to_the_end_of_the_log(spark):
     }
 
 
+def test_small_ranges_keep_tasks_of_their_own(spark):
+    rows = spark.range(100).selectExpr("id AS i")
+    assert stats.with_next(rows, ["i"], ["i"], partitions=7).rdd.getNumPartitions() == 7
+
+
+def test_whole_months_in_a_state_and_returns_to_it(spark):
+    rows = [
+        (1, at(1, 1), "t", None, "open", "low"), (2, at(2, 10), "t", None, "pending", "low"), (3, at(2, 11), "t", None, "open", "low"),
+        (4, at(1, 1), "u", None, "open", "low"), (5, at(3, 1), "v", None, "open", "low"),
+    ]
+    found = waiting.ticket_state_hours(spark.createDataFrame(rows, LOG)).collect()
+    assert {(r["status"], r["month"]): (r["tickets"], r["hours"]) for r in found} == {
+        ("open", "2025-01"): (2, 1488.0), ("open", "2025-02"): (2, 1320.0), ("pending", "2025-02"): (1, 24.0),
+    }
+
+
 def test_lifecycle_counts_reopenings_and_handovers(spark):
     rows = [
         (1, at(1, 1), "t", None, "open", "low"), (2, at(1, 2), "t", "a", "pending", "low"),
