@@ -101,8 +101,8 @@ def stratified_split(df: DataFrame, stratum: str, key: str = "ticket_id", test_f
     cut = F.struct(F.col("_bucket").alias("_at"), (F.col("_size") - F.col("_upto") + F.col("_n")).alias("_take"))
     cuts = hist.where("_upto > _size").groupBy("_stratum").agg(F.min(cut).alias("_cut"))
     cuts = materialize(cuts.select("_stratum", "_cut.*"))
-    # A stratum without a cut is all test rows.
-    placed = d.join(cuts, d[stratum].eqNullSafe(cuts["_stratum"]), "left")
+    # A stratum without a cut is all test rows.  One row per stratum is sent to the rows, which stay where they are.
+    placed = d.join(F.broadcast(cuts), d[stratum].eqNullSafe(cuts["_stratum"]), "left")
     undecided = F.coalesce((F.col("_bucket") == F.col("_at")) & (F.col("_take") > 0), F.lit(False))
     train = F.coalesce(F.col("_bucket") >= F.col("_at"), F.lit(False))
     decided = placed.where(~undecided).select(*df.columns, F.when(train, "train").otherwise("test").alias("split"))

@@ -248,3 +248,15 @@ def test_stratified_split_sizes_and_order(spark):
         assert n_test == math.floor(0.2 * len(part) + 0.5)
         ranked = sorted(part, key=lambda r: hashlib.md5(f"42:{r['ticket_id']}".encode()).hexdigest())
         assert {r["split"] for r in ranked[:n_test]} == {"test"}
+
+
+def test_stratified_split_leaves_rows_where_they_are(spark):
+    df = spark.range(200).selectExpr("string(id) AS ticket_id", "id % 4 = 0 AS is_escalated")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as for tables whose size isn't known to be small
+    try:
+        plan = stratified_split(df, "is_escalated")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
