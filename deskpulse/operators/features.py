@@ -153,35 +153,35 @@ def fit_tfidf(df: DataFrame, text_col: str = "first_comment", max_features: int
     Only the vocabulary (bounded by ``max_features``) reaches the driver.
     """
     vocab, idf = fit_idf(df, text_col, max_features, min_df, prefix)
-    stages = _text_prep(text_col, prefix) + [
+    return _tfidf(vocab, idf, text_col, output_col, prefix), vocab
+
+
+def _tfidf(vocab: list[str], idf: list[float], text_col: str, output_col: str, prefix: str) -> PipelineModel:
+    """The TF-IDF featuriser of a fitted vocabulary."""
+    return PipelineModel(stages=_text_prep(text_col, prefix) + [
         CountVectorizerModel.from_vocabulary(vocab, inputCol=f"{prefix}terms", outputCol=f"{prefix}tf"),
         ElementwiseProduct(scalingVec=Vectors.dense(idf) if idf else Vectors.dense([]), inputCol=f"{prefix}tf",
                            outputCol=f"{prefix}weighted"),
         Normalizer(p=2.0, inputCol=f"{prefix}weighted", outputCol=output_col),
-    ]
-    return PipelineModel(stages=stages), vocab
+    ])
 
 
 def tfidf_weights(df: DataFrame, vocabulary: list[str], idf: list[float], text_col: str = "first_comment",
                   key: str = "ticket_id", prefix: str = "_") -> DataFrame:
     """TF-IDF weights as (key, term, weight) rows, without building dense vectors.
 
-    The same numbers as the fitted featuriser: raw term counts of the row
-    times ``idf`` over the vocabulary terms, scaled to unit length per row.
-    A row's terms stay in its task until the per-row counts are combined,
-    so only the row's own distinct vocabulary terms are ever shuffled.
+    The featuriser gives each row a sparse vector in the task that reads it;
+    its entries become rows there, so no text and no term is shuffled.
     """
-    spark = df.sparkSession
-    # One entry per vocabulary term: bounded by max_features, so it can be broadcast.
-    vocab = spark.createDataFrame(list(zip(vocabulary, idf)), "term string, idf double")
-    prepared = PipelineModel(stages=_text_prep(text_col, prefix)).transform(df).select(
-        key, F.monotonically_increasing_id().alias("_row"), F.col(f"{prefix}terms").alias("_terms")
-    )
-    occ = prepared.select(key, "_row", F.explode("_terms").alias("term")).join(F.broadcast(vocab), "term")
-    counts = occ.groupBy("_row", key, "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
-    weighted = counts.select("_row", key, "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("_row")))
-    return weighted.select(key, "term", (F.col("w") / norm).alias("weight"))
+    if not vocabulary:
+        return df.select(key, F.lit("").alias("term"), F.lit(0.0).alias("weight")).where(F.lit(False))
+    weighed = _tfidf(vocabulary, idf, text_col, f"{prefix}tfidf", prefix).transform(df)
+    vector = F.unwrap_udt(f"{prefix}tfidf")
+    entries = weighed.select(key, vector["indices"].alias("_place"), vector["values"].alias("weight"))
+    entries = entries.select(key, F.explode(F.arrays_zip("_place", "weight")).alias("_entry")).select(key, "_entry.*")
+    # One row per vocabulary term: bounded by the size of the vocabulary, so it can be broadcast.
+    terms = df.sparkSession.createDataFrame(list(enumerate(vocabulary)), "_place int, term string")
+    return entries.join(F.broadcast(terms), "_place").select(key, "term", "weight")
 
 
 def fit_idf(df: DataFrame, text_col: str = "first_comment", max_features: int = 5000, min_df: int = 1,

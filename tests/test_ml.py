@@ -118,6 +118,17 @@ def test_flat_weights_equal_the_vector_featuriser(spark, sf001):
     assert all(abs(flat[k] - dense[k]) < 1e-12 for k in dense)
 
 
+def test_flat_weights_are_made_where_rows_are_read(spark):
+    # Made-up comments; the first ticket comes twice and one has no known term.
+    df = spark.createDataFrame([("a", "refund refund invoice"), ("a", "refund refund invoice"), ("b", "hello"), ("c", None)],
+                               "ticket_id string, first_comment string")
+    weights = features.tfidf_weights(df, ["refund", "invoice"], [1.0, 1.5])
+    found = sorted((r["ticket_id"], r["term"], round(r["weight"], 9)) for r in weights.collect())
+    assert found == [("a", "invoice", 0.6), ("a", "invoice", 0.6), ("a", "refund", 0.8), ("a", "refund", 0.8)]
+    assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+    assert features.tfidf_weights(df, [], []).collect() == []
+
+
 def test_first_trees_equal_a_shorter_fit(spark, scratch):
     from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
     from pyspark.ml.feature import VectorAssembler
