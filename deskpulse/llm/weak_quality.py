@@ -26,6 +26,8 @@ from deskpulse.llm.words import WORD, mix
 
 BAD, SILENT, GOOD = 0, 1, 2
 DIMENSIONS = 1 << 16
+# Bytes of text looked at together: each takes some seventy bytes of memory while features are made.
+TEXT_BYTES = 1 << 20
 
 # Labellers: a measure of the text, the value up to which it votes good, and the value from which it votes bad.
 LABELLERS = {
@@ -178,7 +180,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000) -> Scorer:
     Without any document every text scores one half.
     """
     pattern = [T.StructField("pattern", T.LongType())]
-    rows = with_text_columns(docs, text, pattern, _patterns, []).groupBy("pattern").count().toPandas()
+    rows = with_text_columns(docs, text, pattern, _patterns, [], limit=TEXT_BYTES).groupBy("pattern").count().toPandas()
     rows = rows.sort_values("pattern")
     codes = rows["pattern"].to_numpy(np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
@@ -197,7 +199,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = 4000) -> Scorer:
         return Scorer(np.zeros(DIMENSIONS + 1), accuracy)
     sample = sample.where(F.col("place") <= highest).groupBy("place").agg(F.min("text").alias("text"))
     features = [T.StructField("dims", T.ArrayType(T.IntegerType())), T.StructField("parts", T.ArrayType(T.DoubleType()))]
-    sample = with_text_columns(sample, "text", [*pattern, *features], _training_rows, ["place"]).toArrow().sort_by("place")
+    sample = with_text_columns(sample, "text", [*pattern, *features], _training_rows, ["place"], limit=TEXT_BYTES).toArrow().sort_by("place")
     dims, parts = sample["dims"].combine_chunks(), sample["parts"].combine_chunks()
     texts = np.repeat(np.arange(len(sample)), pc.list_value_length(dims).to_numpy())
     at = np.searchsorted(codes, sample["pattern"].to_numpy())
@@ -212,4 +214,4 @@ def classify(docs: DataFrame, scorer: Scorer, text: str = "text", carry: list[st
     """
     weights = docs.sparkSession.sparkContext.broadcast(scorer)
     fields = [T.StructField("quality", T.DoubleType())]
-    return with_text_columns(docs, text, fields, lambda texts: weights.value.score(texts), carry)
+    return with_text_columns(docs, text, fields, lambda texts: weights.value.score(texts), carry, limit=TEXT_BYTES)

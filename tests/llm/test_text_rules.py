@@ -7,9 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskpulse.llm import language_id, line_quality, secret_scan, text_stats, weak_quality
+from deskpulse.llm.batches import with_text_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, secrets string, quality string"
@@ -151,3 +154,13 @@ def test_language_sample_counts_copies_once(frame, monkeypatch):
     rows += [(i, f"la maison {'abcdefgh'[i % 8] * (i + 32)}", "fr", "") for i in range(40)]
     language_id.fit(frame(rows, "doc_id long, text string, lang string, score string"), rows=100)
     assert np.bincount(seen[0]).tolist() == [41, 40]
+
+
+def test_texts_come_in_slices_of_the_size_asked_for(frame):
+    def taken(texts):
+        return [pa.array([pc.sum(pc.binary_length(texts)).as_py()] * len(texts))]
+
+    docs = frame([(i, "x" * (500 if i == 7 else 30), "", "") for i in range(40)], DOCS).coalesce(1)
+    rows = with_text_columns(docs, "text", [T.StructField("taken", T.LongType())], taken, ["doc_id"], limit=100).collect()
+    assert len(rows) == 40
+    assert all(r["taken"] == 500 if r["doc_id"] == 7 else r["taken"] <= 100 for r in rows)
