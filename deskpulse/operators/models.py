@@ -12,9 +12,8 @@ a persisted training frame.
 * Escalation: priority, channel, category and breach codes plus TF-IDF
   (500 terms) into weighted gradient-boosted trees.  Rounds are chosen
   with a patience rule on a validation part carved from the training rows:
-  fit the maximum number of rounds, evaluate the validation loss after
-  each, keep the prefix that ends at the best round once ``patience``
-  rounds brought no gain.
+  evaluate the validation loss after each round, end once ``patience``
+  rounds brought no gain and keep the prefix that ends at the best round.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from pyspark.storagelevel import StorageLevel
 
 from deskpulse.functions.core import round_half_up
 from deskpulse.functions.rules import risk_tier
+from deskpulse.operators.boosting import SparseGBTClassifier
 from deskpulse.operators.features import (
     CODED_FEATURES,
     class_weights,
@@ -153,18 +153,15 @@ def train_escalation_model(train: DataFrame, encode_on: DataFrame, text_col: str
         validation_flag("ticket_id", seed, validation_fraction).alias("_valid"),
     )
     featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
-    fit_rows = featured.where(~F.col("_valid"))
-    valid_rows = featured.where(F.col("_valid"))
-
-    booster = GBTClassifier(
-        featuresCol="esc_features", labelCol="_esc_label", weightCol="_esc_weight", predictionCol="_esc_prediction",
+    booster = SparseGBTClassifier(
+        patience, featuresCol="esc_features", labelCol="_esc_label", weightCol="_esc_weight", predictionCol="_esc_prediction",
         maxIter=max_rounds, maxDepth=depth, stepSize=learning_rate, seed=seed, lossType="logistic",
-        checkpointInterval=checkpoint_interval,
+        checkpointInterval=checkpoint_interval, validationIndicatorCol="_valid",
     )
-    fitted = booster.setProbabilityCol("_esc_probability").setRawPredictionCol("_esc_raw").fit(fit_rows)
-    losses = list(fitted.evaluateEachIteration(valid_rows)) if valid_rows.take(1) else []
+    fitted = booster.setProbabilityCol("_esc_probability").setRawPredictionCol("_esc_raw").fit(featured)
+    losses = booster.validation_loss
     rounds = patience_rounds(losses, patience) if losses else max_rounds
-    if rounds < max_rounds:
+    if rounds < fitted.getNumTrees:
         fitted = first_trees(fitted, rounds)
     featured.unpersist()
     model = PipelineModel(stages=[*prep.stages, fitted])

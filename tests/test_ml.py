@@ -9,9 +9,11 @@ pair of models scores every ticket exactly as before.
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from deskpulse.operators import evaluation, features, models
+from deskpulse.operators.boosting import SparseGBTClassifier
 from deskpulse.plans import ml
 from deskpulse.plans.ml import ModelData
 
@@ -81,6 +83,38 @@ def test_scores_reload_identically(spark, fitted, scratch):
     assert bad == 0
 
 
+def test_boosting_ends_with_patience(fitted):
+    losses = fitted[2].validation_loss
+    assert len(losses) == min(200, fitted[2].rounds + 20) and min(losses) == losses[fitted[2].rounds - 1]
+
+
+def test_sparse_boosting_equals_mllib(spark, scratch):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    draw = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000))
+    rows = spark.range(3_000).select(
+        "id", array_to_vector(F.array(*[F.greatest(draw(i) - 250 * i, F.lit(0)).cast("double") % 9 / 8 for i in range(4)])).alias("dense"),
+        (draw(7) < 80).alias("held_out"), (1.0 + draw(8) % 3).alias("weight"), draw(9).alias("noise"),
+    )
+    x = vector_to_array("dense")
+    label = ((x[0] > 0.5).cast("int") + (x[1] * x[2] > 0.1).cast("int") + (F.col("noise") < 150).cast("int") == 1).cast("double")
+    # Half of the vectors are stored sparsely, as text features are.
+    sparse = F.udf(lambda v: Vectors.sparse(4, [(i, x) for i, x in enumerate(v) if x]), VectorUDT())
+    rows = rows.withColumn("label", label).withColumn("features", F.when(F.col("noise") < 500, sparse("dense")).otherwise(F.col("dense")))
+    rows = rows.cache()
+    settings = dict(weightCol="weight", maxIter=12, maxDepth=3, stepSize=0.3, checkpointInterval=5)
+    whole = GBTClassifier(**settings).fit(rows.where("not held_out"))
+    booster = SparseGBTClassifier(99, validationIndicatorCol="held_out", **settings)
+    booster.fit(rows).write().save(f"{scratch}/model")
+    found = GBTClassificationModel.load(f"{scratch}/model")
+    chances = lambda model: [r[0][1] for r in model.transform(rows).orderBy("id").select("probability").collect()]
+    assert chances(found) == pytest.approx(chances(whole), abs=1e-9)
+    assert list(found.featureImportances.toArray()) == pytest.approx(list(whole.featureImportances.toArray()), abs=1e-9)
+    assert booster.validation_loss == pytest.approx(whole.evaluateEachIteration(rows.where("held_out")), abs=1e-9)
+    rows.unpersist()
+
+
 def test_patience_rule():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 3.01]
     assert models.patience_rounds(losses, 3) == 3
